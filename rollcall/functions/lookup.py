@@ -1,0 +1,39 @@
+"""Small lookups folded into expressions.
+
+Maps from a dimension table (event types, orgs) are tiny whatever the size
+of the fact tables. After a count proves a map is within ``limit`` pairs it
+is collected once and inlined as a literal map, so applying it to a large
+table is a projection inside the scan stage: no join and no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest map inlined into a plan; larger maps must be joined instead.
+DEFAULT_LIMIT = 100_000
+
+
+class MapTooLarge(ValueError):
+    pass
+
+
+def collect_pairs(pairs: DataFrame, key: str, value: str, limit: int = DEFAULT_LIMIT) -> list[tuple]:
+    """The (key, value) rows of ``pairs``, after checking there are at most ``limit``."""
+    n = pairs.count()
+    if n > limit:
+        raise MapTooLarge(f"{n} pairs exceed the inline limit of {limit}; join the map instead")
+    return sorted((r[0], r[1]) for r in pairs.select(key, value).collect())
+
+
+def literal_map(pairs: list[tuple], key_type: str = "bigint", value_type: str = "bigint") -> Column:
+    """A map literal from (key, value) pairs; an empty typed map when none."""
+    keys = F.array(*[F.lit(k) for k, _ in pairs]).cast(f"array<{key_type}>")
+    values = F.array(*[F.lit(v) for _, v in pairs]).cast(f"array<{value_type}>")
+    return F.map_from_arrays(keys, values)
+
+
+def lookup(m: Column, key: Column) -> Column:
+    """Value for ``key`` in ``m``, NULL when absent."""
+    return F.try_element_at(m, key)
