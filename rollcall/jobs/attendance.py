@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import posts as P
-from rollcall.plans.attendance_import import AttendanceImport, backout
+from rollcall.plans.attendance_import import AttendanceImport, backout, resume
 from rollcall.session import new_work_dir
 from rollcall.sources.tables import TableSet
 
@@ -155,3 +155,14 @@ def backout_attendance_import(spark: SparkSession, base: str) -> DataFrame:
             )
         )
     return rows[0].unionByName(rows[1])
+
+
+def restart_attendance_import(spark: SparkSession, base: str) -> DataFrame:
+    """Import every passing posts file exactly once through a durable log.
+
+    Runs against a fresh state folder under the shared checkpoint root; a
+    rerun on the same folder skips the files already committed.
+    """
+    t = TableSet(spark, base)
+    state = new_work_dir(spark, "attendance-import")
+    return resume(t, t["posts"], state).drop("attempt")

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # on the sample that reaches the driver (per bucket).
 _SAMPLE_PER_BUCKET = 40
 _SAMPLE_CAP_PER_BUCKET = 120
+# Inputs up to this many rows are numbered in one bucket (one task).
+_ONE_BUCKET_ROWS = 500_000
 
 
 def _num_buckets(df: DataFrame, buckets: int | None) -> int:
@@ -36,7 +38,7 @@ def _sort_key(row) -> tuple:
 
 def _boundaries(df: DataFrame, order: Sequence[str], buckets: int) -> list[tuple]:
     total = df.count()
-    if total == 0 or buckets <= 1:
+    if total <= _ONE_BUCKET_ROWS or buckets <= 1:
         return []
     fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / total)
     sample = (
@@ -72,6 +74,26 @@ def _bucket_expr(key: Column, bounds: list[tuple], order: Sequence[str], lo: int
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder
+    and read it back, cutting its lineage.
+
+    Unlike an eager ``checkpoint()``, which computes the plan once for the
+    action and again for the write, this computes it once. Without a
+    checkpoint folder the frame is returned unchanged (results stay correct,
+    only slower).
+    """
+    import uuid
+
+    spark = df.sparkSession
+    opt = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not opt.isDefined():
+        return df
+    path = f"{str(opt.get()).rstrip('/')}/rollcall-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def dense_number(
     df: DataFrame,
     order: Sequence[str],
@@ -86,6 +108,9 @@ def dense_number(
     """
     order = list(order)
     n = _num_buckets(df, buckets)
+    # The input is read three times (count, sample, numbering); materialise
+    # it once in the shared checkpoint folder so upstream work is not redone.
+    df = materialize(df)
     bounds = _boundaries(df, order, n)
     key = F.struct(*[F.col(c) for c in order])
     bucketed = df.withColumn("__bucket", _bucket_expr(key, bounds, order).cast("int"))

@@ -57,10 +57,15 @@ ATTENDANCE_TYPE_IDS = {LEADER_TYPE: 2, CO_LEADER_TYPE: 3}
 
 
 def staged_records(posts: DataFrame) -> DataFrame:
-    """One row per distinct record; data cells as text with NULL read as ''."""
+    """One row per distinct record; data cells as text with NULL read as ''.
+
+    A record delivered twice arrives as an identical copy, so a row-level
+    ``distinct`` removes it. That is a hash aggregate combined map-side:
+    however many copies one record has, they collapse before the shuffle.
+    """
     cols = [F.col(c) for c in RECORD] + [F.col("received_at")]
     cols += [text(c).alias(c) for c in DATA_COLUMNS]
-    return posts.select(*cols).dropDuplicates(RECORD)
+    return posts.select(*cols).distinct()
 
 
 def stage_posts(posts: DataFrame) -> DataFrame:

@@ -200,16 +200,17 @@ def chain_edges(requests: DataFrame, users: DataFrame, event_types: DataFrame, o
     return edges.join(single.select("merge_kind", "old_id"), ["merge_kind", "old_id"], "left_semi")
 
 
-def resolve_chains(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def resolve_chains(edges: DataFrame) -> DataFrame:
     """Follow edges to the final survivor by pointer doubling.
 
     Each round joins every unfinished pointer with the pointer at its target,
     doubling the distance covered, so a chain of length L resolves in about
     log2(L) joins. Ids on or leading into a cycle get NULL final_id and hops.
     """
-    from rollcall.session import cut_lineage
+    from rollcall.operators.keys import materialize
 
     key = ["merge_kind"]
+    edges = materialize(edges)
     state = edges.select(*key, "old_id", F.col("new_id").alias("to"), F.lit(1).cast("long").alias("hops"))
     heads = edges.select(*key, F.col("old_id").alias("to"), F.lit(False).alias("__has_next"))
     state = state.join(heads, [*key, "to"], "left").select(
@@ -217,7 +218,6 @@ def resolve_chains(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     )
     n_edges = edges.count()
     covered = 1
-    rounds = 0
     while covered <= n_edges:
         if state.where(~F.col("done")).isEmpty():
             break
@@ -236,9 +236,8 @@ def resolve_chains(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("n_done")).alias("done"),
         )
         covered *= 2
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            state = cut_lineage(state)
+        # One row per edge: materialise each round so lineage stays short.
+        state = materialize(state)
     return state.select(
         *key,
         "old_id",

@@ -13,9 +13,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.operators import load
+from rollcall.operators.keys import materialize
 from rollcall.operators import posts as P
+from rollcall.plans.commit_log import CommitLog, _exists
 from rollcall.sources.tables import TableSet, read_table, table_path, write_tables
 
 NEW_TABLES = ["event_instances", "attendance", "attendance_types"]
@@ -62,7 +65,8 @@ class AttendanceImport:
 
     @cached_property
     def loaded_records(self) -> DataFrame:
-        return P.passing_records(self.staged, self.gates)
+        """Records of passing files, materialised once: every new row derives from them."""
+        return materialize(P.passing_records(self.staged, self.gates))
 
     # -- new rows ------------------------------------------------------------
 
@@ -74,7 +78,10 @@ class AttendanceImport:
 
     @cached_property
     def instance_groups(self) -> DataFrame:
-        return load.build_event_instances(self.loaded_records, self._ids_of("event_instances", self.extra_instances))
+        """New instances with their ids, fixed once so every use agrees."""
+        return materialize(
+            load.build_event_instances(self.loaded_records, self._ids_of("event_instances", self.extra_instances))
+        )
 
     @cached_property
     def instances(self) -> DataFrame:
@@ -83,8 +90,9 @@ class AttendanceImport:
 
     @cached_property
     def attendance(self) -> DataFrame:
-        return load.build_attendance(
-            self.loaded_records, self.instance_groups, self._ids_of("attendance", self.extra_attendance)
+        """New attendance rows with their ids, fixed once so every use agrees."""
+        return materialize(
+            load.build_attendance(self.loaded_records, self.instance_groups, self._ids_of("attendance", self.extra_attendance))
         )
 
     @cached_property
@@ -137,14 +145,9 @@ class AttendanceImport:
         is the backout manifest saved with this write. Returns the outcomes
         as read back from ``dest``.
         """
-        from rollcall.session import cut_lineage
-
-        # Fix the new rows once, so the tables and the manifest agree.
-        instances = cut_lineage(self.instance_groups)
-        attendance = cut_lineage(
-            load.build_attendance(self.loaded_records, instances, self._ids_of("attendance", self.extra_attendance))
-        )
-        types = load.build_attendance_types(attendance)
+        instances = self.instance_groups
+        attendance = self.attendance
+        types = self.attendance_types
         new = {
             "event_instances": load.stored_instances(instances),
             "attendance": load.stored_attendance(attendance, types),
@@ -187,3 +190,79 @@ def backout(tables: TableSet, import_dest: str, restored_dest: str) -> dict[str,
     )
     write_tables(restored, restored_dest)
     return {name: read_table(spark, restored_dest, name) for name in restored}
+
+
+# -- resumable import ----------------------------------------------------------
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("instances", T.LongType()),
+        T.StructField("attendance", T.LongType()),
+        T.StructField("attendance_types", T.LongType()),
+    ]
+)
+
+
+def _committed_new_rows(spark, log: CommitLog, name: str):
+    """New rows of ``name`` written by committed attempts, or None."""
+    paths = [
+        table_path(log.attempt_dir(a), f"new_{name}")
+        for a in log.committed_attempts()
+        if _exists(spark, table_path(log.attempt_dir(a), f"new_{name}") + "/_SUCCESS")
+    ]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def current_tables(tables: TableSet, state: str) -> dict[str, DataFrame]:
+    """event_instances and attendance as left by the committed attempts."""
+    spark = tables.spark
+    log = CommitLog(spark, state, LOG_SCHEMA)
+    out = {}
+    for name in ["event_instances", "attendance"]:
+        extra = _committed_new_rows(spark, log, name)
+        base = tables[name]
+        out[name] = base if extra is None else base.unionByName(extra.select(*base.columns))
+    return out
+
+
+def resume(tables: TableSet, posts: DataFrame, state: str, max_files: int | None = None, commit: bool = True) -> DataFrame:
+    """Import every posts file not yet committed under ``state``; return the log.
+
+    Each attempt writes the new rows of its files under its own folder and
+    then one log entry naming those files; a rerun skips logged files and
+    allocates ids above every committed row. ``max_files`` and
+    ``commit=False`` rehearse a run that stops part way.
+    """
+    spark = tables.spark
+    log = CommitLog(spark, state, LOG_SCHEMA)
+    done = log.entries().select("source_file")
+    pending = posts.join(done, "source_file", "left_anti")
+    if max_files is not None:
+        files = pending.groupBy("source_file").agg(F.min("received_at").alias("r"))
+        # One row per file: small next to the records it names.
+        chosen = [r.source_file for r in files.orderBy("r", "source_file").limit(max_files).collect()]
+        pending = pending.where(F.col("source_file").isin(chosen))
+    if pending.isEmpty():
+        return log.entries()
+    imp = AttendanceImport(
+        tables,
+        pending,
+        extra_instances=_committed_new_rows(spark, log, "event_instances"),
+        extra_attendance=_committed_new_rows(spark, log, "attendance"),
+    )
+    attempt = log.next_attempt()
+    out = log.attempt_dir(attempt)
+    write_tables(
+        {
+            "new_event_instances": load.stored_instances(imp.instance_groups),
+            "new_attendance": load.stored_attendance(imp.attendance, imp.attendance_types),
+            "import_manifest": imp.manifest(),
+        },
+        out,
+    )
+    outcomes = imp.file_outcomes()
+    if commit:
+        log.commit(attempt, outcomes)
+    return log.entries()

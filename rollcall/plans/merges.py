@@ -19,6 +19,7 @@ from rollcall.operators import merge_orgs as MO
 from rollcall.operators import merge_types as MT
 from rollcall.operators import merge_users as MU
 from rollcall.operators import requests as R
+from rollcall.operators.keys import materialize
 from rollcall.sources.tables import TableSet, write_tables
 
 
@@ -36,7 +37,8 @@ class UserMerge:
 
     @cached_property
     def map(self) -> DataFrame:
-        return R.user_merge_map(self.t["merge_requests"], self.t["users"])
+        # Small (bounded by the requests); materialised once for every use.
+        return materialize(R.user_merge_map(self.t["merge_requests"], self.t["users"]))
 
     @cached_property
     def slack_after(self) -> DataFrame:
@@ -82,54 +84,56 @@ class UserMerge:
             )
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
-    def summary(self) -> DataFrame:
-        """Per table: rows before, kept, moved, dropped."""
+    def _table_counts(self) -> DataFrame:
+        """(table_name, rows_before, moved, dropped), one aggregate per table."""
         t = self.t
-        spark = t.spark
-        slack_dropped = t["slack_users"].join(self.map.select(F.col("old_id").alias("user_id")), "user_id", "left_semi")
-        remaining, deleted, _ = self.retired
-        rows = [
-            ("slack_users", _count(t["slack_users"]), F.lit(0).cast("long"), _count(slack_dropped)),
-            (
-                "user_grants",
-                _count(t["user_grants"]),
-                _count(self.grants_labelled.where(F.col("action") == MU.MOVE)),
-                _count(self.grants_labelled.where(F.col("action") == "drop")),
-            ),
-            (
-                "attendance",
-                _count(t["attendance"]),
-                _count(self.attendance_labelled.where(F.col("action") == MU.MOVE)),
-                _count(self.attendance_labelled.where(F.col("action").startswith("drop"))),
-            ),
-            ("users", _count(t["users"]), F.lit(0).cast("long"), _count(deleted)),
-        ]
+        olds = self.map.select(F.col("old_id").alias("user_id"), F.lit(True).alias("__old"))
+        slack = t["slack_users"].join(olds, "user_id", "left").agg(
+            F.count(F.lit(1)).alias("rows_before"), F.lit(0).cast("long").alias("moved"), F.count_if(F.col("__old").isNotNull()).alias("dropped")
+        )
+        grants = self.grants_labelled.agg(
+            F.count(F.lit(1)).alias("rows_before"),
+            F.count_if(F.col("action") == MU.MOVE).alias("moved"),
+            F.count_if(F.col("action") == "drop").alias("dropped"),
+        )
+        att = self.attendance_labelled.agg(
+            F.count(F.lit(1)).alias("rows_before"),
+            F.count_if(F.col("action") == MU.MOVE).alias("moved"),
+            F.count_if(F.col("action").startswith("drop")).alias("dropped"),
+        )
+        _, deleted, _ = self.retired
+        users = t["users"].join(deleted.select(F.col("old_id").alias("id"), F.lit(True).alias("__gone")), "id", "left").agg(
+            F.count(F.lit(1)).alias("rows_before"), F.lit(0).cast("long").alias("moved"), F.count_if(F.col("__gone").isNotNull()).alias("dropped")
+        )
+        parts = [("slack_users", slack), ("user_grants", grants), ("attendance", att), ("users", users)]
         out = None
-        for name, before, moved, dropped in rows:
-            part = spark.range(1).select(
-                F.lit(name).alias("table_name"),
-                before.alias("rows_before"),
-                (before - moved - dropped).alias("kept"),
-                moved.alias("moved"),
-                dropped.alias("dropped"),
-            )
+        for name, df in parts:
+            part = df.select(F.lit(name).alias("table_name"), "rows_before", "moved", "dropped")
             out = part if out is None else out.unionByName(part)
         return out
 
+    def summary(self) -> DataFrame:
+        """Per table: rows before, kept, moved, dropped."""
+        c = self._table_counts()
+        return c.select(
+            "table_name", "rows_before", (F.col("rows_before") - F.col("moved") - F.col("dropped")).alias("kept"), "moved", "dropped"
+        )
+
     def dry_run_rows(self) -> DataFrame:
-        """(table_name, action, row_count) of this merge."""
-        t = self.t
-        remaining, deleted, _ = self.retired
-        slack_dropped = t["slack_users"].join(self.map.select(F.col("old_id").alias("user_id")), "user_id", "left_semi")
-        parts = [
-            ("slack_users", "delete", _count(slack_dropped)),
-            ("user_grants", "update", _count(self.grants_labelled.where(F.col("action") == MU.MOVE))),
-            ("user_grants", "delete", _count(self.grants_labelled.where(F.col("action") == "drop"))),
-            ("attendance", "update", _count(self.attendance_labelled.where(F.col("action") == MU.MOVE))),
-            ("attendance", "delete", _count(self.attendance_labelled.where(F.col("action").startswith("drop")))),
-            ("users", "delete", _count(deleted)),
-        ]
-        return _labelled_counts(t.spark, "user", parts)
+        """(merge_kind, table_name, action, row_count) of this merge."""
+        c = self._table_counts()
+        rows = c.select(
+            "table_name",
+            F.explode(
+                F.array(
+                    F.struct(F.lit("update").alias("action"), F.col("moved").alias("row_count")),
+                    F.struct(F.lit("delete").alias("action"), F.col("dropped").alias("row_count")),
+                )
+            ).alias("r"),
+        )
+        return rows.select(
+            F.lit("user").alias("merge_kind"), "table_name", "r.action", F.col("r.row_count").cast("long").alias("row_count")
+        ).where(F.col("row_count") > 0)
 
     def write(self, dest: str) -> None:
         remaining, _, _ = self.retired
@@ -154,7 +158,8 @@ class TypeMerge:
 
     @cached_property
     def map(self) -> DataFrame:
-        return R.event_type_merge_map(self.t["merge_requests"], self.t["event_types"])
+        # Small (bounded by the requests); materialised once for every use.
+        return materialize(R.event_type_merge_map(self.t["merge_requests"], self.t["event_types"]))
 
     @cached_property
     def pairs(self) -> list[tuple]:
@@ -260,7 +265,8 @@ class OrgMerge:
 
     @cached_property
     def map(self) -> DataFrame:
-        return R.org_merge_map(self.t["merge_requests"], self.t["orgs"])
+        # Small (bounded by the requests); materialised once for every use.
+        return materialize(R.org_merge_map(self.t["merge_requests"], self.t["orgs"]))
 
     @cached_property
     def pairs(self) -> list[tuple]:
