@@ -21,7 +21,7 @@ def test_dense_number_many_buckets_and_hot_key(spark, monkeypatch):
 
 def test_dense_number_independent_of_partitioning(spark, monkeypatch):
     monkeypatch.setattr(K, "_ONE_BUCKET_ROWS", 10)
-    df = spark.range(777).select((F.col("id") * 37 % 777).alias("k"))
+    df = spark.range(777).select((F.col("id") * 38 % 777).alias("k"))
     a = {r.k: r.seq for r in K.dense_number(df.repartition(3), ["k"]).collect()}
     b = {r.k: r.seq for r in K.dense_number(df.repartition(11), ["k"], buckets=5).collect()}
     assert a == b == {k: k + 1 for k in range(777)}
