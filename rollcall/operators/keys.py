@@ -112,6 +112,11 @@ def dense_number(
     # it once in the shared checkpoint folder so upstream work is not redone.
     df = materialize(df)
     bounds = _boundaries(df, order, n)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if not bounds:
+        # Small input (count checked): one bucket, numbered in one task.
+        w = Window.orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(w) - 1 + start_col).cast("long"))
     key = F.struct(*[F.col(c) for c in order])
     bucketed = df.withColumn("__bucket", _bucket_expr(key, bounds, order).cast("int"))
     counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
@@ -119,7 +124,6 @@ def dense_number(
     w = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
     within = Window.partitionBy("__bucket").orderBy(*order)
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         bucketed.withColumn("__rn", F.row_number().over(within))
         .join(F.broadcast(offsets), "__bucket")

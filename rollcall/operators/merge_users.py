@@ -204,11 +204,13 @@ def retire_users(
     The old users of one survivor go together or not at all. Returns the new
     users table, the deleted (old_id, new_id) pairs and the blocked survivors.
     """
+    olds = user_map.select(F.col("old_id").alias("user_id"))
+    # Only references to old users matter: filter each table by the (small)
+    # old-id set before combining them.
     refs = (
-        slack_users_after.select("user_id")
-        .unionByName(grants_after_df.select("user_id"))
-        .unionByName(attendance_after_df.select("user_id"))
-        .where(F.col("user_id").isNotNull())
+        slack_users_after.select("user_id").join(olds, "user_id", "left_semi")
+        .unionByName(grants_after_df.select("user_id").join(olds, "user_id", "left_semi"))
+        .unionByName(attendance_after_df.select("user_id").join(olds, "user_id", "left_semi"))
         .distinct()
     )
     referenced_old = user_map.join(refs.select(F.col("user_id").alias("old_id")), "old_id", "left_semi")
@@ -218,14 +220,16 @@ def retire_users(
     return remaining, deleted, blocked
 
 
-def retire_report(users: DataFrame, user_map: DataFrame, remaining: DataFrame, blocked: DataFrame) -> DataFrame:
-    before = users.select(F.count(F.lit(1))).scalar()
-    after = remaining.select(F.count(F.lit(1))).scalar()
-    left = remaining.join(user_map.select(F.col("old_id").alias("id")), "id", "left_semi").select(F.count(F.lit(1))).scalar()
-    n_blocked = blocked.select(F.count(F.lit(1))).scalar()
-    return users.sparkSession.range(1).select(
-        before.alias("users_before"),
-        after.alias("users_after"),
-        left.alias("old_users_left"),
-        n_blocked.alias("blocked_survivors"),
+def retire_report(users: DataFrame, user_map: DataFrame, deleted: DataFrame, blocked: DataFrame) -> DataFrame:
+    """One row: users before and after, old users left, blocked survivors."""
+    flags = (
+        users.select("id")
+        .join(deleted.select(F.col("old_id").alias("id"), F.lit(True).alias("__del")), "id", "left")
+        .join(user_map.select(F.col("old_id").alias("id"), F.lit(True).alias("__old")), "id", "left")
     )
+    n_blocked = blocked.select(F.count(F.lit(1))).scalar()
+    return flags.agg(
+        F.count(F.lit(1)).alias("users_before"),
+        F.count_if(F.col("__del").isNull()).alias("users_after"),
+        F.count_if(F.col("__old").isNotNull() & F.col("__del").isNull()).alias("old_users_left"),
+    ).select("users_before", "users_after", "old_users_left", n_blocked.alias("blocked_survivors"))

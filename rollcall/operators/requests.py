@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import is_digits, parse_id, strip
+from rollcall.operators.keys import materialize
 
 USER, EVENT_TYPE, ORG = "user", "event_type", "org"
 
@@ -74,7 +75,9 @@ def user_request_parts(requests: DataFrame, users: DataFrame) -> tuple[DataFrame
     )
     self_merge = pairs.where(F.col("old_id") == F.col("new_id")).select("request_id").distinct().withColumn("__self", F.lit(True))
     checks = checks.join(self_merge, "request_id", "left")
-    return checks, pairs
+    # Both are as small as the requests; write them once so the checks and
+    # the conflict rule do not each rescan users.
+    return materialize(checks), materialize(pairs)
 
 
 def _user_first_reason():
@@ -207,8 +210,6 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     doubling the distance covered, so a chain of length L resolves in about
     log2(L) joins. Ids on or leading into a cycle get NULL final_id and hops.
     """
-    from rollcall.operators.keys import materialize
-
     key = ["merge_kind"]
     edges = materialize(edges)
     state = edges.select(*key, "old_id", F.col("new_id").alias("to"), F.lit(1).cast("long").alias("hops"))

@@ -65,8 +65,8 @@ class UserMerge:
         return MU.retire_users(self.t["users"], self.map, self.slack_after, self.grants_after, self.attendance_after)
 
     def retire_report(self) -> DataFrame:
-        remaining, _, blocked = self.retired
-        return MU.retire_report(self.t["users"], self.map, remaining, blocked)
+        _, deleted, blocked = self.retired
+        return MU.retire_report(self.t["users"], self.map, deleted, blocked)
 
     def residual(self) -> DataFrame:
         """Rows of each child table still carrying an old user id."""
