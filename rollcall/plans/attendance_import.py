@@ -60,8 +60,12 @@ class AttendanceImport:
 
     @cached_property
     def gates(self) -> DataFrame:
-        """Files that fail a gate: (source_file, gate, findings)."""
-        return P.batch_gates(self.staged, *self._parents())
+        """Files that fail a gate: (source_file, gate, findings).
+
+        One row per failing file; written once, since the load, the outcome
+        report and the dry run all consult it.
+        """
+        return materialize(P.batch_gates(self.staged, *self._parents()))
 
     @cached_property
     def loaded_records(self) -> DataFrame:
@@ -126,7 +130,7 @@ class AttendanceImport:
 
     def file_outcomes(self) -> DataFrame:
         """Per distinct file: 'loaded' with the rows it adds, or 'rejected'."""
-        return _outcomes(self.staged, self.gates, self.instances, self.attendance, self.attendance_types)
+        return _outcomes(self.posts, self.gates, self.instances, self.attendance, self.attendance_types)
 
     # -- writing -------------------------------------------------------------
 
@@ -158,13 +162,13 @@ class AttendanceImport:
         }
         full["import_manifest"] = load.backout_manifest(load.instance_rows(instances), attendance, types)
         write_tables(full, dest)
-        outcomes = _outcomes(self.staged, self.gates, load.instance_rows(instances), attendance, types)
+        outcomes = _outcomes(self.posts, self.gates, load.instance_rows(instances), attendance, types)
         write_tables({"import_outcome": outcomes}, dest)
         return read_table(self.tables.spark, dest, "import_outcome")
 
 
-def _outcomes(staged, gates, instances, attendance, types) -> DataFrame:
-    files = staged.select("source_file").distinct()
+def _outcomes(posts, gates, instances, attendance, types) -> DataFrame:
+    files = posts.select("source_file").distinct()
     out = files.join(gates.select("source_file", "gate"), "source_file", "left")
     for name, df in [("instances", instances), ("attendance", attendance), ("attendance_types", types)]:
         out = out.join(df.groupBy("source_file").agg(F.count(F.lit(1)).alias(name)), "source_file", "left")
