@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rollcall.operators import audits as A
 from rollcall.sources.tables import TableSet
 
-# Relative standard deviation asked of the distinct-count sketch. At 1% a
-# 5% error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 registers, a relative standard
+# error near 0.8%, so 5% is about six standard errors away. Below a few
+# thousand users per group the sketch keeps exact coupons instead.
+SKETCH_LG_K = 14
 
 
 def dangling_references(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +38,9 @@ def approx_distinct_pax_by_org_month(spark: SparkSession, base: str) -> DataFram
     """Approximate distinct participants per AO and month.
 
     A HyperLogLog sketch per (org, month) is built map-side and merged, so a
-    hot org costs no more than any other; the row count is exact.
+    hot org costs no more than any other and only sketches are shuffled.
+    Small groups are counted exactly (the sketch's coupon mode); the row
+    count is exact.
     """
     t = TableSet(spark, base)
     inst = t["event_instances"].select(
@@ -45,6 +48,6 @@ def approx_distinct_pax_by_org_month(spark: SparkSession, base: str) -> DataFram
     )
     rows = t["attendance"].select("event_instance_id", "user_id").join(inst, "event_instance_id", "inner")
     return rows.groupBy("org_id", "month").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("distinct_pax"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).cast("long").alias("distinct_pax"),
         F.count(F.lit(1)).alias("attendance_rows"),
     )
