@@ -77,3 +77,17 @@ def with_recomputed_pax_count(event_instances: DataFrame, attendance: DataFrame)
     """event_instances with pax_count recomputed, other columns unchanged."""
     new = recompute_pax_count(event_instances, attendance).select("id", F.col("pax_count").alias("__pax"))
     return event_instances.join(new, "id", "left").withColumn("pax_count", F.col("__pax")).select(*event_instances.columns)
+
+
+def key_collisions(df: DataFrame, key: list[str]) -> DataFrame:
+    """Keys held by two or more rows; a key with a NULL part never collides.
+
+    Spark does not enforce unique keys on Parquet, so an insert or remap that
+    would repeat a key is found with this aggregate before writing.
+    """
+    return (
+        df.dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+    )

@@ -128,6 +128,17 @@ class AttendanceImport:
             counts = part if counts is None else counts.unionByName(part)
         return counts
 
+    def attendance_key_collisions(self) -> DataFrame:
+        """New attendance keys (instance, user, flag) that would repeat.
+
+        Records naming one person under names that differ only by outer
+        white space pass the duplicate gate (raw names differ) but share a
+        workout key, so they would give one person two rows on one workout.
+        """
+        from rollcall.operators.audits import key_collisions
+
+        return key_collisions(self.attendance, ["event_instance_id", "user_id", "is_planned"])
+
     def file_outcomes(self) -> DataFrame:
         """Per distinct file: 'loaded' with the rows it adds, or 'rejected'."""
         return _outcomes(self.posts, self.gates, self.instances, self.attendance, self.attendance_types)

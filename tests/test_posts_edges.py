@@ -93,3 +93,20 @@ def test_quarantine_reasons_sorted_and_complete(spark):
     # Row 1 is its own workout (its org differs) and leads it.
     assert got[1] == ("quarantined", ["malformed", "required"])
     assert got[2] == ("quarantined", ["no_leader"])
+
+
+def test_name_padding_passes_duplicate_gate_but_collides(spark):
+    from rollcall.plans.attendance_import import AttendanceImport
+    from rollcall.sources.tables import TableSet
+
+    df = posts(spark, [{"user_id": "5", "name": "X", "post_type": "Q"}, {"user_id": "5", "name": "X "}])
+    staged = P.staged_records(df)
+    assert P.duplicate_attendance(staged).count() == 0
+    empty = spark.createDataFrame([], "id bigint")
+    ids = spark.createDataFrame([(1,), (2,), (5,)], "id bigint")
+    tables = TableSet(spark, None, {
+        "orgs": ids, "locations": ids, "series": ids, "users": ids,
+        "event_instances": empty, "attendance": empty,
+    })
+    clash = AttendanceImport(tables, df).attendance_key_collisions().collect()
+    assert [(r.user_id, r.n) for r in clash] == [(5, 2)]
