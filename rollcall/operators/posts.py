@@ -175,16 +175,18 @@ def missing_references(staged: DataFrame, orgs, locations, series, users) -> Dat
     return missing.select("source_file", "column_name", "id", table[F.col("column_name")].alias("parent_table"))
 
 
-def malformed_cells(staged: DataFrame) -> DataFrame:
-    """Cells that cannot become the stored type: bad ids and bad dates."""
-    checks = []
-    for c in ["org_id", "location_id", "user_id"]:
-        bad = ~is_blank(c) & parse_id(c).isNull()
-        checks.append((c, bad))
+def _malformed_checks() -> list:
+    """(column, is malformed) for each cell that must become a stored type."""
+    checks = [(c, ~is_blank(c) & parse_id(c).isNull()) for c in ["org_id", "location_id", "user_id"]]
     checks.append(("series_id", (F.col("series_id") != "") & parse_id("series_id").isNull()))
     checks.append(("start_date", ~is_blank("start_date") & parse_date("start_date").isNull()))
+    return checks
+
+
+def malformed_cells(staged: DataFrame) -> DataFrame:
+    """Cells that cannot become the stored type: bad ids and bad dates."""
     cells = F.array(
-        *[F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, bad in checks]
+        *[F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, bad in _malformed_checks()]
     )
     return (
         staged.select(*RECORD, F.explode(F.array_compact(cells)).alias("m"))
@@ -222,12 +224,9 @@ def passing_records(staged: DataFrame, gates: DataFrame) -> DataFrame:
 def quarantine(staged: DataFrame, orgs, locations, series, users) -> DataFrame:
     """Every record with status 'clean' or 'quarantined' and its sorted reasons."""
     req = F.coalesce(*[F.when(is_missing_required(c), F.lit(True)) for c in REQUIRED], F.lit(False))
-    mal_checks = [~is_blank(c) & parse_id(c).isNull() for c in ["org_id", "location_id", "user_id"]]
-    mal_checks.append((F.col("series_id") != "") & parse_id("series_id").isNull())
-    mal_checks.append(~is_blank("start_date") & parse_date("start_date").isNull())
     mal = F.lit(False)
-    for m in mal_checks:
-        mal = mal | m
+    for _, bad in _malformed_checks():
+        mal = mal | bad
 
     missing = missing_references(staged, orgs, locations, series, users).select("source_file", "column_name", "id")
     missing_records = (
