@@ -8,16 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.decontaminate import find_passages
+from rollcall.llm.mixing import mix
+from rollcall.llm.near_duplicates import near_duplicates
+from rollcall.llm.quality import held_out, train, with_scores
 from rollcall.llm.token_files import read_tokens, write_tokens
 from rollcall.session import new_work_dir
 
 WORD_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+#: Documents with a lower score count as of low quality.
+LEAST_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality; a fifth of the labels stays unseen."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train(documents, _table(spark, folder, "labels").where(~held_out()))
+    return with_scores(documents, model).select("doc.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to, and how many others it is linked with."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix by source weights takes from each document."""
+    return mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
