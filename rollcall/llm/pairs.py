@@ -118,3 +118,21 @@ def components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*")
         edges = small.where("a != b").distinct().checkpoint()
+
+
+def linked_classes(rows: DataFrame, items: DataFrame, linked: DataFrame) -> DataFrame:
+    """Class and number of links of every row, from the links between distinct items.
+
+    ``rows`` has a number and the key of its item (null: no links), ``items``
+    the smallest number with a key, the key and how many rows have it, and
+    ``linked`` keys ``a`` and ``b`` of linked items and the ``links`` of ``a``
+    with rows of other items. Returns the number, ``class_id`` (the smallest
+    number reached) and ``n_links``.
+    """
+    number, key = rows.columns
+    links = linked.groupBy(F.col("a").alias(key)).agg(F.sum("links").alias("links"))
+    items = items.join(links, key, "left").join(components(linked.select("a", "b")).withColumnRenamed("node", key), key, "left")
+    items = items.withColumn("component", F.coalesce("component", key))
+    smallest = items.groupBy("component").agg(F.min(number).alias("class_id"))
+    items = items.join(smallest, "component").select(key, "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return rows.join(items, key, "left").select(number, F.coalesce("class_id", number).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.decontaminate import find_passages
+from rollcall.llm.embedding_links import embedding_links
+from rollcall.llm.main_text import extract
 from rollcall.llm.mixing import mix
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.quality import held_out, train, with_scores
@@ -37,6 +39,16 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors that point almost the same way, and the one to keep of each group."""
+    return embedding_links(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract(_table(spark, folder, "pages"))
+
+
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     return mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
