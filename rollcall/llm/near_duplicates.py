@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.pairs import components, expand, meetings, pairs, roots, whole_groups
+from rollcall.llm.pairs import components, expand, linked_classes, meetings, pairs, roots, whole_groups
 from rollcall.llm.words import windows, words
 
 VALUES, BAND, STEP = 64, 4, 8
@@ -44,8 +44,8 @@ def signatures(shingle: np.ndarray, has: np.ndarray) -> np.ndarray:
     start = np.cumsum(has) - has
     out = np.empty((len(has), VALUES), np.uint32)
     # Some texts at a time, so that their shingles stay in the cache.
-    cuts = np.unique(np.searchsorted(start, np.arange(0, len(shingle), 1 << 15)))
-    for a, b in zip(cuts, [*cuts[1:], len(has)], strict=True):
+    cuts = np.unique(np.searchsorted(start, np.arange(0, start[-1] + 1, 1 << 15))) if len(has) else []
+    for a, b in zip(cuts, [*cuts[1:], len(has)] if len(has) else [], strict=True):
         part = shingle[start[a] : start[b] if b < len(start) else len(shingle)]
         for i, factor in enumerate(FACTORS):
             out[a:b, i] = np.minimum.reduceat(part * factor, start[a:b] - start[a]) >> np.uint64(32)
@@ -148,15 +148,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
             yield pa.RecordBatch.from_arrays([batch["words"].take(pa.array(found)), batch["words"].take(pa.array(label[found])), pa.array(links[found])], ["a", "b", "links"])
 
     linked = compared.mapInArrow(compare, "a binary, b binary, links long").checkpoint()
-    classes = components(linked.select("a", "b"))
-    links = linked.groupBy(F.col("a").alias("words")).agg(F.sum("links").alias("links"))
-    texts = texts.select("doc_id", "words", "copies").join(links, "words", "left").join(classes.withColumnRenamed("node", "words"), "words", "left")
-    texts = texts.withColumn("component", F.coalesce("component", "words"))
-    smallest = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    texts = texts.join(smallest, "component").select("words", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "words").join(texts, "words", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return linked_classes(signed.select("doc_id", "words"), texts.select("doc_id", "words", "copies"), linked)
 
 
 def own_texts(batch: pa.RecordBatch, starts: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
