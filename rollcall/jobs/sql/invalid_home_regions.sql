@@ -7,6 +7,6 @@ WITH v AS (
   SELECT *, CASE WHEN regexp_full_match(sv, '[0-9]+') THEN TRY_CAST(sv AS BIGINT) END AS rid FROM v
 )
 SELECT source_file, value,
-  CASE WHEN rid IS NULL THEN 'non_integer' ELSE 'not_region' END AS reason, records
+  CASE WHEN regexp_full_match(sv, '[0-9]+') THEN 'not_region' ELSE 'non_integer' END AS reason, records
 FROM j
 WHERE rid IS NULL OR rid NOT IN (SELECT id FROM orgs WHERE org_type = 'region')

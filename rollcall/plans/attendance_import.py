@@ -230,37 +230,46 @@ def _committed_new_rows(spark, log: CommitLog, name: str):
     return spark.read.parquet(*paths) if paths else None
 
 
+def _replaced_instances(spark, log: CommitLog) -> DataFrame | None:
+    """Ids of new instances whose file a later attempt judged again."""
+    written = None
+    for attempt in log.committed_attempts():
+        files = spark.read.parquet(table_path(log.attempt_dir(attempt), "instance_files")).withColumn("attempt", F.lit(attempt))
+        written = files if written is None else written.unionByName(files)
+    if written is None:
+        return None
+    return written.join(log.latest().select("source_file", "attempt"), ["source_file", "attempt"], "left_anti").select("id")
+
+
 def current_tables(tables: TableSet, state: str) -> dict[str, DataFrame]:
     """event_instances and attendance as left by the committed attempts."""
     spark = tables.spark
     log = CommitLog(spark, state, LOG_SCHEMA)
+    replaced = _replaced_instances(spark, log)
     out = {}
-    for name in ["event_instances", "attendance"]:
+    for name, instance in [("event_instances", "id"), ("attendance", "event_instance_id")]:
         extra = _committed_new_rows(spark, log, name)
         base = tables[name]
-        out[name] = base if extra is None else base.unionByName(extra.select(*base.columns))
+        if extra is not None:
+            extra = extra.join(replaced.withColumnRenamed("id", instance), instance, "left_anti").select(*base.columns)
+        out[name] = base if extra is None else base.unionByName(extra)
     return out
 
 
-def resume(tables: TableSet, posts: DataFrame, state: str, max_files: int | None = None, commit: bool = True) -> DataFrame:
+def resume(tables: TableSet, posts: DataFrame, state: str, commit: bool = True, again: bool = False) -> DataFrame:
     """Import every posts file not yet committed under ``state``; return the log.
 
     Each attempt writes the new rows of its files under its own folder and
     then one log entry naming those files; a rerun skips logged files and
-    allocates ids above every committed row. ``max_files`` and
-    ``commit=False`` rehearse a run that stops part way.
+    allocates ids above every committed row. With ``again``, logged files are
+    judged anew as well, and the one new entry replaces what they had loaded.
+    ``commit=False`` rehearses a run that stops part way.
     """
     spark = tables.spark
     log = CommitLog(spark, state, LOG_SCHEMA)
-    done = log.entries().select("source_file")
-    pending = posts.join(done, "source_file", "left_anti")
-    if max_files is not None:
-        files = pending.groupBy("source_file").agg(F.min("received_at").alias("r"))
-        # One row per file: small next to the records it names.
-        chosen = [r.source_file for r in files.orderBy("r", "source_file").limit(max_files).collect()]
-        pending = pending.where(F.col("source_file").isin(chosen))
+    pending = posts if again else posts.join(log.entries().select("source_file"), "source_file", "left_anti")
     if pending.isEmpty():
-        return log.entries()
+        return log.latest()
     imp = AttendanceImport(
         tables,
         pending,
@@ -274,10 +283,11 @@ def resume(tables: TableSet, posts: DataFrame, state: str, max_files: int | None
             "new_event_instances": load.stored_instances(imp.instance_groups),
             "new_attendance": load.stored_attendance(imp.attendance, imp.attendance_types),
             "import_manifest": imp.manifest(),
+            "instance_files": imp.instance_groups.select("id", "source_file"),
         },
         out,
     )
     outcomes = imp.file_outcomes()
     if commit:
         log.commit(attempt, outcomes)
-    return log.entries()
+    return log.latest()

@@ -59,6 +59,12 @@ class CommitLog:
         paths = [f"{self.state}/log/{a}.parquet" for a in attempts]
         return self.spark.read.schema(self._entry_schema()).parquet(*paths)
 
+    def latest(self) -> DataFrame:
+        """The entry that counts for each file: that of the last attempt that judged it."""
+        entries = self.entries()
+        last = entries.groupBy("source_file").agg(F.max("attempt").alias("attempt"))
+        return entries.join(last, ["source_file", "attempt"], "left_semi").select(*[f.name for f in self._entry_schema()])
+
     def committed_attempts(self) -> list[int]:
         return self._complete_attempts()
 

@@ -7,17 +7,14 @@ output and staging is exactly once. Checks that need a whole file (repeated
 people, leaders per workout) then run over every staged record of the files
 the batch touched, however late those records arrived.
 
-A file is imported once it is complete: when the newest arrival time seen
-is more than ``lateness`` past the file's own newest record, or when the
-input is exhausted. Loading goes through the resumable import's commit log,
-so a file is loaded at most once across restarts and every file's rows are
-written all or none.
+A file is judged with every batch that brings records of it. When records
+arrive for a file that was loaded or rejected before, the whole file is judged
+again and one commit replaces its earlier rows. So the result depends on the
+records that have arrived, and not on when they did or how often the job ran.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +37,27 @@ def _source(spark: SparkSession, posts_dir: str, glob: str | None, max_files_per
     return stream.parquet(posts_dir)
 
 
+#: Staged records lie in this many groups by file, so that a batch reads only
+#: the groups of the files it touches.
+FILE_GROUPS = 64
+
+
+def _grouped(df: DataFrame) -> DataFrame:
+    return df.withColumn("file_group", F.pmod(F.xxhash64("source_file"), F.lit(FILE_GROUPS)).cast("int"))
+
+
 def _stage(batch: DataFrame, staging: str, epoch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{staging}/epoch={epoch_id}")
+    _grouped(batch).write.mode("overwrite").partitionBy("file_group").parquet(f"{staging}/epoch={epoch_id}")
 
 
-def _staged(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.read.parquet(staging).drop("epoch")
+def _touched(spark: SparkSession, staging: str, epoch_id: int) -> DataFrame | None:
+    """All staged records of the files that have records in an epoch; None if it has none."""
+    if not any(name.startswith("file_group=") for name in _children(spark, f"{staging}/epoch={epoch_id}")):
+        return None
+    staged = spark.read.parquet(staging)
+    files = staged.where(F.col("epoch") == epoch_id).select("file_group", "source_file").distinct()
+    groups = [r.file_group for r in files.select("file_group").distinct().collect()]  # at most FILE_GROUPS
+    return staged.where(F.col("file_group").isin(groups)).join(files, ["file_group", "source_file"], "left_semi").drop("epoch", "file_group")
 
 
 def _run(spark, source, state: str, on_batch) -> None:
@@ -63,7 +75,6 @@ def stream_attendance_import(
     posts_dir: str,
     state: str,
     glob: str | None = None,
-    lateness: dt.timedelta = dt.timedelta(days=1),
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Import posts files as they arrive; returns the per-file outcome log."""
@@ -73,21 +84,12 @@ def stream_attendance_import(
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         _stage(batch, staging, epoch_id)
-        staged = _staged(spark, staging)
-        newest = staged.agg(F.max("received_at")).scalar()
-        complete = (
-            staged.groupBy("source_file")
-            .agg(F.max("received_at").alias("last"))
-            .where(F.col("last") < newest - F.lit(lateness))
-            .select("source_file")
-        )
-        AI.resume(tables, staged.join(complete, "source_file", "left_semi"), import_state)
+        records = _touched(spark, staging, epoch_id)
+        if records is not None:
+            AI.resume(tables, records, import_state, again=True)
 
     _run(spark, _source(spark, posts_dir, glob, max_files_per_trigger), state, on_batch)
-    # The input is exhausted: every file still pending is complete.
-    if _children(spark, staging):
-        return AI.resume(tables, _staged(spark, staging), import_state).drop("attempt")
-    return CommitLog(spark, import_state, AI.LOG_SCHEMA).entries().drop("attempt")
+    return CommitLog(spark, import_state, AI.LOG_SCHEMA).latest().drop("attempt")
 
 
 def stream_post_validation(
@@ -116,8 +118,9 @@ def stream_post_validation(
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         _stage(batch, staging, epoch_id)
-        touched = batch.select("source_file").distinct()
-        records = _staged(spark, staging).join(touched, "source_file", "left_semi")
+        records = _touched(spark, staging, epoch_id)
+        if records is None:
+            return
         judged = P.quarantine(P.staged_records(records), *parents)
         judged.write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}")
 

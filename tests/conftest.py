@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.session import RECOMMENDED_CONF
 
@@ -32,6 +33,12 @@ def spark():
     yield s
 
 
+def first_files(rows, n):
+    """The rows of the n files that arrived first."""
+    files = rows.groupBy("source_file").agg(F.min("received_at").alias("at")).orderBy("at", "source_file").limit(n)
+    return rows.join(files, "source_file", "left_semi").select(*rows.columns)
+
+
 @pytest.fixture
 def scratch():
     """A fresh folder for one test's writes."""

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans.attendance_import import AttendanceImport, backout, current_tables, resume
 from rollcall.sources.tables import TableSet, read_table
+from tests.conftest import first_files
 from tests.oracle import duck, norm
 
 
@@ -79,9 +80,9 @@ def test_restart_after_interruption_equals_one_run(spark, data_dir, scratch):
     t = _tables(spark, data_dir)
     posts = t["posts"]
     # A run that wrote its data but stopped before its log entry...
-    resume(t, posts, f"{scratch}/state", max_files=1, commit=False)
+    resume(t, first_files(posts, 1), f"{scratch}/state", commit=False)
     # ...then a run that committed one file, then the rest.
-    resume(t, posts, f"{scratch}/state", max_files=1)
+    resume(t, first_files(posts, 1), f"{scratch}/state")
     log = resume(t, posts, f"{scratch}/state")
     again = resume(t, posts, f"{scratch}/state")
     one_shot = AttendanceImport(t, posts).file_outcomes()
