@@ -21,7 +21,7 @@ from rollcall.llm.fm_index import FMIndex
 from rollcall.llm.words import words
 
 #: Text that makes up one shard and one index.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 SPAN = pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("start_byte", pa.int64()), ("end_byte", pa.int64())])
 
 

@@ -27,9 +27,9 @@ from rollcall.llm.words import pieces
 
 SHARD = "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
 SHARD_SCHEMA = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Distinct words kept with their ids, about 100 bytes each.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 #: Such a vocabulary parts a letter from a sign behind it, but for apostrophes.
 SIGN_AFTER_LETTER = r"(\p{Ll})([!-&(-/:-@\[-`{}~])"
 
