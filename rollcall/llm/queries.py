@@ -13,6 +13,7 @@ from rollcall.llm.main_text import extract
 from rollcall.llm.mixing import mix
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.quality import held_out, train, with_scores
+from rollcall.llm.repeated_passages import without_repeats
 from rollcall.llm.token_files import read_tokens, write_tokens
 from rollcall.session import new_work_dir
 
@@ -49,6 +50,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract(_table(spark, folder, "pages"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier passages, with a checksum of the rest."""
+    found = without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "row.doc_id", (F.length("kept") + size).alias("n_bytes"), size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     return mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
