@@ -83,11 +83,22 @@ def _anchor_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch({"hash": hashes, "doc": np.full(len(hashes), doc)})
 
 
+def _touching(marks: np.ndarray) -> list[np.ndarray]:
+    """The columns of marks, of which those whose stretches touch are made one."""
+    doc, twin, first, last = marks[np.lexsort(marks.T[2::-1])].T
+    apart = (np.diff(doc) != 0) | (np.diff(twin) != 0) | (first[1:] > last[:-1] + LENGTH)
+    starts = np.flatnonzero(np.append(True, apart))
+    return [doc[starts], twin[starts], first[starts], np.maximum.reduceat(last, starts)]
+
+
 class _Output:
-    """Collects marks and strings; strings leave as sorted runs without repeats."""
+    """Collects marks and strings; strings leave as sorted runs without repeats.
+
+    ``source`` tells the runs of one output from those of others.
+    """
 
-    def __init__(self) -> None:
-        self.marks, self.strings, self.runs = [], [], 0
+    def __init__(self, source: int) -> None:
+        self.marks, self.strings, self.next_run = [], [], source << 32
 
     def mark(self, owner: tuple[int, int, int], size: int) -> None:
         self.marks.append((*owner, owner[2] + size - LENGTH - 1))
@@ -105,11 +116,10 @@ class _Output:
                     keys.append(key)
                     tags.append((doc, twin, first, before))
             self.strings.clear()
-            run = (TaskContext.get().partitionId() << 32) + self.runs
-            self.runs += 1
-            yield pa.RecordBatch.from_pylist(list(blocks(keys, np.array(tags, np.int64), run)), FIELDS)
+            yield pa.RecordBatch.from_pylist(list(blocks(keys, np.array(tags, np.int64), self.next_run)), FIELDS)
+            self.next_run += 1
         if len(self.marks) >= least:
-            columns = dict(zip(("doc", "twin", "first", "last"), np.array(self.marks, np.int64).T))
+            columns = dict(zip(("doc", "twin", "first", "last"), _touching(np.array(self.marks, np.int64))))
             self.marks.clear()
             n = len(columns["doc"])
             yield pa.record_batch([pa.array(columns[f.name]) if f.name in columns else pa.nulls(n, f.type) for f in FIELDS], schema=FIELDS)
@@ -121,7 +131,7 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A string is the text from the anchor on, then that before it and, last, the
     length of the former. It spans all stretches that the anchor stands for.
     """
-    out = _Output()
+    out = _Output(TaskContext.get().partitionId())
     for batch in batches:
         for doc, twin, text, recurring in zip(batch["doc"].to_pylist(), batch["twin"].to_pylist(), batch["text"], batch["hashes"]):
             text, found = text.as_py(), recurring.values.to_numpy()
@@ -145,7 +155,7 @@ def _merged(whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         rows = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: r["run"])
         runs = [joined(list(run)) for _, run in groupby(rows, key=lambda r: r["run"])]
         tags = [t.tolist() for *_, t in runs]
-        out = _Output()
+        out = _Output(rows[0]["range"])
 
         def split(key: bytes, owner: list[int], agreed: int) -> None:
             """Gives out the stretches that end within the bytes agreed on from the anchor."""
@@ -200,8 +210,8 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Takes the marked stretches out of each text."""
     for batch in batches:
         kept, removed = [], []
-        for text, marks in zip(batch["text"], batch["marks"].to_pylist()):
-            text, spans = text.as_py(), []
+        for text, marks in zip(batch["row"].field("text"), batch["marks"].to_pylist()):
+            text, spans = (text.as_py() or "").encode(), []
             for mark in sorted((m["first"], m["last"] + LENGTH) for m in marks or ()):
                 if spans and mark[0] <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], mark[1])
@@ -228,19 +238,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = new_work_dir(spark, "repeats")
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text).alias("twin"),
-        F.encode(text, "UTF-8").alias("text"), F.struct(*documents.columns).alias("row"),
-    )
-    found = rows.select("doc", "text").mapInArrow(_anchor_hashes, "hash long, doc long")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text).alias("twin")
+    texts = documents.select(*key, F.encode(text, "UTF-8").alias("text"))
+    found = texts.select("doc", "text").mapInArrow(_anchor_hashes, "hash long, doc long")
     recurring = found.groupBy("hash").count().where("count > 1")
     by_document = found.join(recurring, "hash", "left_semi").groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
-    rows.select("doc", "twin", "text").join(by_document, "doc").mapInArrow(_suffixes, ROWS).write.parquet(f"{folder}/suffixes")
+    texts.join(by_document, "doc").mapInArrow(_suffixes, ROWS).write.parquet(f"{folder}/suffixes")
     suffixes = spark.read.parquet(f"{folder}/suffixes")
     _merge_runs(suffixes, whole=False).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
     _merge_runs(stretches, whole=True).write.parquet(f"{folder}/last")
     marks = suffixes.union(stretches).union(spark.read.parquet(f"{folder}/last")).where("doc is not null")
     marks = marks.groupBy("doc", "twin").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
+    rows = documents.select(*key, F.struct(*documents.columns).alias("row")).join(marks, ["doc", "twin"], "left")
     schema = rows.select("row").schema.add("kept", "binary").add("removed", SPANS)
-    return rows.join(marks, ["doc", "twin"], "left").select("row", "text", "marks").mapInArrow(_without, schema)
+    return rows.select("row", "marks").mapInArrow(_without, schema)

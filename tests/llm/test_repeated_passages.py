@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import repeated_passages
@@ -46,7 +47,10 @@ def results(df):
     return {r["row"]["doc_id"]: (bytes(r["kept"]), [tuple(x) for x in r["removed"]]) for r in df.collect()}
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("run", [300, 100_000])
+def test_equals_brute_force(spark, monkeypatch, run):
+    """With small runs, tasks merge several ranges each."""
+    monkeypatch.setattr(repeated_passages, "RUN", run)
     texts = made_up_texts(250) + ["", None, "a" * 700, "ab" * 300, "a" * 99, "x" * 100, "x" * 100, "long " + "é" * 300 + " end"]
     df = spark.createDataFrame([(i - 5, t, "clash", 1) for i, t in enumerate(texts)], "doc_id int, text string, twin string, hash int").repartition(5)
     got = results(without_repeats(df))
