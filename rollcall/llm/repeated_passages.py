@@ -76,11 +76,12 @@ def anchors(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _anchor_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of each document by hash."""
+    """The hashes of each document's anchors and how often they occur."""
     for batch in batches:
         for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
             for hashes, *_ in anchors(text.as_py()):
-                yield pa.record_batch({"hash": hashes, "doc": np.full(len(hashes), doc)})
+                hashes, times = np.unique(hashes, return_counts=True)
+                yield pa.record_batch({"hash": hashes, "doc": np.full(len(hashes), doc), "times": times})
 
 
 def _touching(marks: np.ndarray) -> list[np.ndarray]:
@@ -240,8 +241,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text).alias("twin")
     texts = documents.select(*key, F.encode(text, "UTF-8").alias("text"))
-    found = texts.select("doc", "text").mapInArrow(_anchor_hashes, "hash long, doc long")
-    recurring = found.groupBy("hash").count().where("count > 1")
+    found = texts.select("doc", "text").mapInArrow(_anchor_hashes, "hash long, doc long, times long")
+    recurring = found.groupBy("hash").agg(F.sum("times").alias("times")).where("times > 1").select("hash")
     by_document = found.join(recurring, "hash", "left_semi").groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
     texts.join(by_document, "doc").mapInArrow(_suffixes, ROWS).write.parquet(f"{folder}/suffixes")
     suffixes = spark.read.parquet(f"{folder}/suffixes")
