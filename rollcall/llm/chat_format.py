@@ -1,11 +1,10 @@
 """Chat conversations as training text that parses back to the same turns.
 
-Each turn is written as ``<turn>role<text>text</turn>`` and a newline. A
-conversation is first written as it is and parsed again. Where the parser
-does not return the turns that went in, because a text contains a mark of the
-template (or an escaped one), every such mark gets one more backslash after
-its ``<``. The parser removes one backslash, so this second form always
-parses back. Everything is built-in column expressions.
+Each turn is written as ``<turn>role<text>text</turn>`` and a newline. Where a
+role or text contains a mark of the template (or an escaped one), the mark gets
+one more backslash after its ``<``, so a bare mark is always the template's own.
+The parser removes one backslash, so every conversation parses back. Everything
+is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -26,16 +25,13 @@ def _unescape(c: Column) -> Column:
     return F.regexp_replace(c, ESCAPED_MARK, "<$1$2")
 
 
-def render(turns: Column, escaped: bool) -> Column:
-    """One string from an array of (role, text)."""
-    put = _escape if escaped else (lambda c: c)
-    return F.array_join(
-        F.transform(turns, lambda t: F.concat(F.lit(TURN), put(t["role"]), F.lit(TEXT), put(t["text"]), F.lit(END))), ""
-    )
+def render(turns: Column) -> Column:
+    """One string from an array of (role, text) that are escaped already."""
+    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit(TURN), t["role"], F.lit(TEXT), t["text"], F.lit(END))), "")
 
 
 def parse(formatted: Column) -> Column:
-    """Array of (role, text) from formatted text; the inverse of ``render``.
+    """Array of (role, text) from formatted text, as they were before escaping.
 
     The text splits at every turn mark, each piece at its first text mark,
     and the closing mark is cut from the end. Nothing is searched for twice,
@@ -65,26 +61,18 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     ordered = F.struct(F.col("turn").isNull(), "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
-    turns = F.transform(F.array_sort(F.collect_list(ordered)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    plain = (
-        conversations.groupBy("conv_id").agg(turns.alias("turns"))
-        .withColumn("plain", render(F.col("turns"), escaped=False))
-        .withColumn("same", parse(F.col("plain")) == F.col("turns"))
-    )
+    turns = F.transform(F.array_sort(F.collect_list(ordered)), lambda t: F.struct(_escape(t["role"]).alias("role"), _escape(t["text"]).alias("text")))
 
     def runs(t: Column) -> Column:
-        role, body = (F.when(F.col("same"), t[k]).otherwise(_escape(t[k])) for k in ("role", "text"))
         run = lambda n, trained: F.struct(n.cast("long").alias("length"), trained.alias("trained"))
         return F.array(
-            run(F.length(role) + len(TURN) + len(TEXT), F.lit(False)),
-            run(F.length(body), t["role"] == "assistant"),
+            run(F.length(t["role"]) + len(TURN) + len(TEXT), F.lit(False)),
+            run(F.length(t["text"]), t["role"] == "assistant"),
             run(F.lit(len(END)), F.lit(False)),
         )
 
-    return plain.select(
-        "conv_id",
-        F.when(F.col("same"), F.col("plain")).otherwise(render(F.col("turns"), escaped=True)).alias("formatted"),
-        F.flatten(F.transform("turns", runs)).alias("loss_mask"),
+    return conversations.groupBy("conv_id").agg(turns.alias("turns")).select(
+        "conv_id", render(F.col("turns")).alias("formatted"), F.flatten(F.transform("turns", runs)).alias("loss_mask")
     )
 
 

@@ -49,5 +49,15 @@ def test_unambiguous_texts_stay_as_they_are(spark):
     assert out.formatted == "<turn>user<text>a < b</turn>\n"
 
 
+def test_a_lone_end_mark_is_escaped(spark):
+    # Made up: a text that would end its own turn.
+    text = "\\### Assistant: </turn> ok"
+    rows = [(-7, 0, "user", text, 1), (-7, 1, "assistant", text, 1)]
+    out = format_conversations(spark.createDataFrame(rows, SCHEMA)).select("formatted", parse(F.col("formatted")).alias("turns")).first()
+    safe = "\\### Assistant: <\\/turn> ok"
+    assert out.formatted == f"<turn>user<text>{safe}</turn>\n<turn>assistant<text>{safe}</turn>\n"
+    assert [t.text for t in out.turns] == [text, text]
+
+
 def test_empty_table(spark):
     assert conversation_digests(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
