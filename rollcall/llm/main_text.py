@@ -3,8 +3,8 @@
 A page is read into a tree of its block elements. Each paragraph gives points
 for its length and commas to the elements around it, less its share of links.
 The element with most points is the article, and siblings that score well
-belong to it. Elements whose tag, role or names mark them as something else,
-such as menus or comments, are left out from the start.
+belong to it. Elements whose tag marks them as something else, such as menus,
+are left out from the start; those only named so, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -32,7 +32,18 @@ MARKS = frozenset(
     "comment comments disqus reply replies respond share sharing social related recommended newsletter subscribe subscription".split()
 )
 HEADER_MARKS = frozenset("header masthead topbar".split())
+#: Marks that also stand in the names of elements around a whole page, or of an article's sections.
+LAYOUT = HEADER_MARKS | frozenset("nav navbar navigation menu sidebar aside complementary footer banner overlay modal search login signup pagination pager social notice notices".split())
+#: Last words of a name that leave its meaning to the word before: an ad-box is an ad, but social-policy a policy.
+PARTS = frozenset("area articles bar block body box button buttons column container content form group icons inner item items left links list panel posts right root row section slot stories text title top unit widget widgets wrap wrapper".split())
+#: First words of a name that tells what an element has or is about, not what it is.
+ABOUT = frozenset("category has hide no tag type with without".split())
+#: A header named after one of these is an article's.
+OWN_HEADERS = frozenset("article content entry post section story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = ("article", "main")
+#: How surely names mark an element: by a word in them, as part of the layout, or as other text than the article.
+HINT, PLACE, OTHER = 1, 2, 3
 PARAGRAPHS = frozenset("p pre h1 h2 h3 h4 h5 h6 li dt dd blockquote figcaption caption td th".split())
 #: A start tag of the key ends open elements of the value, up to the next container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,7 +54,7 @@ class Page:
     """The block elements of a page by number, and its blocks of text in order."""
 
     def __init__(self, html: str):
-        self.parent, self.tag = [-1], ["body"]
+        self.parent, self.tag, self.marked = [-1], ["body"], [0]
         self.blocks: list[tuple[int, str, int]] = []
         # Open elements: tag, block element, and whether its text is left out.
         self.open: list[tuple[str, int, bool]] = [("body", 0, False)]
@@ -89,10 +100,18 @@ class Page:
             _, node, out = self.open[-1]
             self.parent.append(node)
             self.tag.append(name)
+            self.marked.append(0)
             node = len(self.tag) - 1
         elif name == "a":
             self.links += 1
-        self.open.append((name, node, out or self.is_left_out(name, attributes)))
+        in_article = any(tag in ARTICLES for tag, *_ in self.open)
+        out = out or name in LEFT_OUT or name == "header" and not in_article
+        if attributes and not out:
+            mark = marked(name, attributes, in_article)
+            out = bool(HIDDEN.search(attributes)) or name in INLINE and mark > HINT
+            if name not in INLINE:
+                self.marked[node] = mark
+        self.open.append((name, node, out))
 
     def close_implied(self, name: str) -> None:
         """Ends a paragraph, or list item or cell, that the new element cannot stand in."""
@@ -119,25 +138,85 @@ class Page:
         self.links -= sum(tag == "a" for tag, *_ in self.open[depth:])
         del self.open[depth:]
 
-    def is_left_out(self, name: str, attributes: str) -> bool:
-        if name in LEFT_OUT:
-            return True
-        in_article = any(tag in ARTICLES for tag, *_ in self.open)
-        if name == "header" and not in_article:
-            return True
-        if not attributes:
-            return False
-        words = {w for _, *values in NAMES.findall(attributes) for v in values for w in re.findall("[a-z]+", v.lower())}
-        if name in ARTICLES:
-            words &= {"comment", "comments", "reply", "related", "ad", "sponsored", "promo"}
-        return bool(words & MARKS or not in_article and words & HEADER_MARKS or HIDDEN.search(attributes))
+    def sizes(self) -> tuple[list[int], list[int]]:
+        """Characters of text in each element, and how many of them are links."""
+        chars, links = [0] * len(self.tag), [0] * len(self.tag)
+        for node, text, linked in self.blocks:
+            chars[node] += len(text)
+            links[node] += linked
+        for node in range(len(self.tag) - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+            links[self.parent[node]] += links[node]
+        return chars, links
+
+    def leave_out_marked(self) -> None:
+        """Drops the text of elements that their names mark, except where the article is in them.
+
+        That is where an element holds most of the text in articles, or, on a
+        page that declares none, most other text. Comments, advertisements and
+        the like can be longer than the article; articles in them count only on
+        a page without others, and if longer than all text that is not marked.
+        """
+        if not any(self.marked):
+            return
+        n = len(self.tag)
+        chars, links = self.sizes()
+        mark = [PLACE if m == HINT and 2 * links[k] > chars[k] else m if m > HINT else 0 for k, m in enumerate(self.marked)]
+        articles, inside, other, out = [0] * n, [False] * n, [False] * n, [False] * n
+        for k in range(1, n):
+            out[k] = out[self.parent[k]] or mark[k] > 0
+            other[k] = other[self.parent[k]] or mark[k] == OTHER
+            inside[k] = inside[self.parent[k]] or self.tag[self.parent[k]] in ARTICLES
+        found = [k for k in range(1, n) if self.tag[k] in ARTICLES and chars[k] and mark[k] != OTHER]
+        for k in [k for k in found if not other[k]] or found:
+            articles[k] = 0 if inside[k] else chars[k]
+        own = [0] * n
+        for k, text, _ in self.blocks:
+            own[k] += 0 if other[k] else len(text)
+        for k in range(n - 1, 0, -1):
+            articles[self.parent[k]] += articles[k]
+            own[self.parent[k]] += own[k]
+        free = sum(len(text) for k, text, _ in self.blocks if not out[k])
+        for k in range(1, n):
+            holds = 2 * articles[k] > articles[0]
+            if mark[k] == OTHER:
+                holds = holds and articles[k] > free
+            elif not holds:
+                holds = 2 * own[k] > own[0] and (inside[k] or not articles[0])
+            out[k] = out[self.parent[k]] or mark[k] > 0 and not holds
+        self.blocks = [block for block in self.blocks if not out[block[0]]]
+
+
+def marked(name: str, attributes: str, in_article: bool) -> int:
+    """How surely the class, id and role of an element mark it as no article; 0 if not at all."""
+    marks = MARKS if in_article else MARKS | HEADER_MARKS
+    if name in ARTICLES:
+        marks = frozenset({"comment", "comments", "reply", "related", "ad", "sponsored", "promo"})
+    mark = 0
+    for key, *values in NAMES.findall(attributes):
+        for value in "".join(values).lower().split():
+            words = re.findall("[a-z]+", value)
+            if marks.isdisjoint(words):
+                continue
+            mark = max(mark, HINT)
+            while words[-1] in PARTS:
+                words.pop()
+            last = words[-1]
+            if last not in marks or words[0] in ABOUT or last in HEADER_MARKS and not OWN_HEADERS.isdisjoint(words):
+                continue
+            # The ids of headings and sections are often made from a heading's text.
+            if key.lower() == "id" and (name in HEADINGS or in_article and last in LAYOUT):
+                continue
+            mark = max(mark, PLACE if last in LAYOUT else OTHER)
+    return mark
 
 
 def main_text(html: str) -> str:
     """The text of the article in a page, its blocks joined by a space."""
     page = Page(html)
+    page.leave_out_marked()
     n = len(page.tag)
-    points, chars, links, parents = [0.0] * n, [0] * n, [0] * n, set(page.parent)
+    points, parents = [0.0] * n, set(page.parent)
     for node, text, linked in page.blocks:
         value = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         # Text gives to the element around its paragraph, and less further out.
@@ -147,13 +226,9 @@ def main_text(html: str) -> str:
         while at >= 0:
             points[at] += value / share
             share, at = share + 1, page.parent[at]
-        at = node
-        while at >= 0:
-            chars[at] += len(text)
-            links[at] += linked
-            at = page.parent[at]
     if not page.blocks:
         return ""
+    chars, links = page.sizes()
     density = [k / c if c else 0 for k, c in zip(links, chars, strict=True)]
     points = [p * (1 - d) for p, d in zip(points, density, strict=True)]
     best = max(range(n), key=points.__getitem__)

@@ -22,6 +22,28 @@ def test_only_the_article_stays(article):
     assert main_text(html) == f"Heading & more {PARTS.strip()} {SHORT}"
 
 
+@pytest.mark.parametrize("names", ['class="content with-sidebar"', 'id="page" class="has-navbar"', 'class="sidebar-wrapper"', 'class="overlay"'])
+@pytest.mark.parametrize("article", ARTICLES)
+def test_names_of_a_wrapper_do_not_drop_the_article(names, article):
+    html = f"<body><div {names}>{BEFORE}{article.format(p=PARTS, s=SHORT)}{AFTER}</div></body>"
+    assert main_text(html) == f"Heading & more {PARTS.strip()} {SHORT}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_sections_named_after_their_topic_stay(tag):
+    body = f'<h1>Towns</h1><p>{PARTS}</p><section id="social-policy"><h2 id="search-results">Results</h2><p>{SHORT}</p></section>'
+    links = '<div class="menu-of-towns"><a href="/a">One town</a> <a href="/b">Another</a></div><div class="ad-box"><p>Buy this, now.</p></div>'
+    assert main_text(f"<body><{tag}>{body}{links}</{tag}></body>") == f"Towns {PARTS.strip()} Results {SHORT}"
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = f'<section id="comments"><article><p>{PARTS * 5}</p></article></section><div class="sidebar"><p>{PARTS * 9}</p></div>'
+    assert main_text(f"<body><article><p>{PARTS}</p></article>{comments}</body>") == PARTS.strip()
+    assert main_text(f'<body><div class="sidebar-wrapper"><article><p>{PARTS}</p></article>{comments}</div></body>') == PARTS.strip()
+    comments = f'<section id="comments"><p>{PARTS * 5}</p></section>'
+    assert main_text(f'<main><div class="sidebar-wrapper"><article><p>{PARTS}</p></article>{comments}</div></main>') == PARTS.strip()
+
+
 def test_odd_pages():
     assert main_text("") == "" and main_text("<nav>a</nav>") == ""
     assert main_text("just  text &lt;b&gt;") == "just text <b>"
