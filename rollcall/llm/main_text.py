@@ -2,8 +2,8 @@
 
 A page is read into a tree of its block elements. Each paragraph gives points
 for its length and commas to the elements around it, less its share of links.
-The element with most points is the article, and siblings that score well
-belong to it. Elements whose tag marks them as something else, such as menus,
+The element with most points is the article, and siblings with paragraphs,
+headings or sentences that are no links belong to it. Elements whose tag marks them as something else, such as menus,
 are left out from the start; those only named so, unless the article is in them.
 """
 
@@ -20,6 +20,8 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
+SENTENCE = re.compile(r"""[.!?…。！？]["'»”’)]*(?:\s|\Z)""")
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
@@ -237,6 +239,14 @@ def main_text(html: str) -> str:
         around = page.parent[around]
     best = around if around > 0 else best
     declared = page.tag[best] in ARTICLES
+    # What stands around the article stands around its outermost wrapper.
+    while not declared and page.parent[best] > 0 and chars[page.parent[best]] == chars[best]:
+        best = page.parent[best]
+    prose = [False] * n
+    for node, text, _ in page.blocks:
+        prose[node] = prose[node] or page.tag[node] in PARAGRAPHS or bool(SENTENCE.search(text))
+    for node in range(n - 1, 0, -1):
+        prose[page.parent[node]] |= prose[node]
 
     def belongs(node: int) -> bool:
         if node == best:
@@ -245,7 +255,7 @@ def main_text(html: str) -> str:
             return False
         if page.tag[node] in PARAGRAPHS:
             return density[node] < 0.25
-        return points[node] >= 0.2 * points[best] and density[node] < 0.25
+        return density[node] < 0.25 and (points[node] >= 0.2 * points[best] if declared else prose[node])
 
     kept = []
     for node, text, _ in page.blocks:

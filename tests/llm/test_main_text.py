@@ -44,6 +44,15 @@ def test_comments_longer_than_the_article_are_left_out():
     assert main_text(f'<main><div class="sidebar-wrapper"><article><p>{PARTS}</p></article>{comments}</div></main>') == PARTS.strip()
 
 
+@pytest.mark.parametrize("wrap", ["{}", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("n", [1, 20, 400])
+def test_headline_and_last_section_stay_however_long_the_article(n, wrap):
+    body = wrap.format(f"<div class=body>{f'<p>{PARTS}</p>' * n}</div>")
+    around = '<div><a href="/">Start</a> <a href="/b">Next page</a></div>'
+    html = f"<div>{around}<div class=title><h1>Heading</h1></div>{body}<div><h2>End</h2><p>{SHORT}</p></div><div>{SHORT}</div><div>&copy; us, 2020</div></div>"
+    assert main_text(html) == " ".join(["Heading", *[PARTS.strip()] * n, "End", SHORT, SHORT])
+
+
 def test_odd_pages():
     assert main_text("") == "" and main_text("<nav>a</nav>") == ""
     assert main_text("just  text &lt;b&gt;") == "just text <b>"
