@@ -205,7 +205,7 @@ def blocking_references(spark: SparkSession, base: str) -> DataFrame:
         )
     after = dict(om.after)
     after["user_grants"] = um.grants_after
-    orgs_part = MO.blocking_counts(after, [o for o, _ in om.pairs]).select(
+    orgs_part = MO.blocking_counts(after, om.map.select(F.col("old_id").alias("key"))).select(
         F.lit("orgs").alias("parent_table"), "key", "child_table", "child_column", "rows"
     )
     out = user_parts[0].unionByName(user_parts[1]).unionByName(user_parts[2]).unionByName(orgs_part)

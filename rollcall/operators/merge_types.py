@@ -1,8 +1,10 @@
 """Folding duplicate event types into survivors.
 
 Series and event instances carry their types as a tag list
-(``event_type_ids``). The retag rule works per row on that list with
-higher-order array functions, so a merge is a projection over each table:
+(``event_type_ids``). The merge map (``old_id``, ``new_id``, one row per old id)
+is joined to the distinct lists of a table, and each row gets the part of it
+that its list needs. The retag rule then works on the list with higher-order
+array functions:
 
 * every tag is mapped through the merge map (unmapped tags stay);
 * for each target id, if the row already has the target among its own
@@ -18,18 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.lookup import literal_map, lookup
+from rollcall.operators.keys import materialize
 
 KEEP, RETAG, DROP = 0, 1, 2
 
 
 def _labelled_tags(tags: Column, m: Column) -> Column:
     """array<struct<tag, kind>>: each tag's result and whether kept/retagged/dropped."""
-    own = F.filter(tags, lambda t: lookup(m, t).isNull())
+    own = F.filter(tags, lambda t: F.try_element_at(m, t).isNull())
 
     def label(t):
-        target = lookup(m, t)
-        lowest = F.array_min(F.filter(tags, lambda x: lookup(m, x) == target))
+        target = F.try_element_at(m, t)
+        lowest = F.array_min(F.filter(tags, lambda x: F.try_element_at(m, x) == target))
         kind = (
             F.when(target.isNull(), F.lit(KEEP))
             .when(F.array_contains(own, target), F.lit(DROP))
@@ -41,64 +43,64 @@ def _labelled_tags(tags: Column, m: Column) -> Column:
     return F.transform(F.coalesce(tags, F.array().cast("array<bigint>")), label)
 
 
-def retag(df: DataFrame, pairs: list[tuple], column: str = "event_type_ids") -> DataFrame:
+def _mapped_lists(df: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
+    """Each (distinct tag list with old tags, old_id, new_id), with the ``rows`` that have the list."""
+    lists = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return lists.withColumn("old_id", F.explode(F.array_distinct(column))).join(pairs.select("old_id", "new_id"), "old_id")
+
+
+def retag(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
     """Add ``new_tags`` (ascending, copies kept), ``dropped`` and ``retagged``."""
-    m = literal_map(pairs)
-    labelled = _labelled_tags(F.col(column), m)
-    return df.withColumn("__l", labelled).withColumns(
+    maps = _mapped_lists(df, pairs, column).groupBy(column).agg(F.map_from_entries(F.collect_list(F.struct("old_id", "new_id"))).alias("__m"))
+    labelled = _labelled_tags(F.col(column), F.col("__m"))
+    # Written once, so that Spark knows its size and can broadcast it: a list
+    # that most rows have would otherwise go to one task.
+    return df.join(materialize(maps), column, "left").withColumn("__l", labelled).withColumns(
         {
             "new_tags": F.array_sort(F.transform(F.filter("__l", lambda x: x["kind"] != DROP), lambda x: x["tag"])),
             "dropped": F.size(F.filter("__l", lambda x: x["kind"] == DROP)).cast("long"),
             "retagged": F.size(F.filter("__l", lambda x: x["kind"] == RETAG)).cast("long"),
         }
-    ).drop("__l")
+    ).drop("__l", "__m")
 
 
-def retag_report(df: DataFrame, pairs: list[tuple], column: str = "event_type_ids") -> DataFrame:
+def retag_report(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
     out = retag(df, pairs, column)
     return out.select("id", F.col("new_tags").alias(column), "dropped", "retagged")
 
 
-def retag_table(df: DataFrame, pairs: list[tuple], column: str = "event_type_ids") -> DataFrame:
+def retag_table(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
     """The table with tags rewritten, every other column unchanged."""
     out = retag(df, pairs, column)
     return out.withColumn(column, F.col("new_tags")).select(*df.columns)
 
 
-def overlap(df: DataFrame, pairs: list[tuple], table_name: str, column: str = "event_type_ids") -> DataFrame:
+def overlap(df: DataFrame, pairs: DataFrame, table_name: str, column: str = "event_type_ids") -> DataFrame:
     """Per pair: sum over rows of (#tags == old) x (#tags == new); zeros kept."""
-    spark = df.sparkSession
-    pair_col = F.array(*[F.struct(F.lit(o).cast("bigint").alias("old_id"), F.lit(n).cast("bigint").alias("new_id")) for o, n in pairs])
-    olds = F.array(*[F.lit(o).cast("bigint") for o, _ in pairs])
-    tags = F.col(column)
-    if not pairs:
-        return spark.createDataFrame([], "table_name string, old_id bigint, new_id bigint, pairs bigint")
-    per_row = df.where(F.arrays_overlap(tags, olds)).select(
-        F.explode(
-            F.transform(
-                pair_col,
-                lambda p: F.struct(
-                    p["old_id"].alias("old_id"),
-                    p["new_id"].alias("new_id"),
-                    (F.size(F.filter(tags, lambda t: t == p["old_id"])) * F.size(F.filter(tags, lambda t: t == p["new_id"]))).alias("n"),
-                ),
-            )
-        ).alias("p")
+    copies = lambda tag: F.size(F.filter(column, lambda t: t == F.col(tag)))
+    sums = (
+        _mapped_lists(df, pairs, column)
+        .groupBy("old_id")
+        .agg(F.sum(copies("old_id") * copies("new_id") * F.col("rows")).alias("pairs"))
     )
-    sums = per_row.groupBy("p.old_id", "p.new_id").agg(F.sum("p.n").cast("long").alias("pairs"))
-    all_pairs = spark.createDataFrame(pairs, "old_id bigint, new_id bigint")
-    return all_pairs.join(sums, ["old_id", "new_id"], "left").select(
+    return pairs.join(sums, "old_id", "left").select(
         F.lit(table_name).alias("table_name"), "old_id", "new_id", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")
     )
 
 
-def retire_types(event_types: DataFrame, pairs: list[tuple], series_after: DataFrame, instances_after: DataFrame):
+def rows_with_old_tags(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
+    """One row: how many ``rows`` have a merged-away tag."""
+    lists = _mapped_lists(df, pairs, column).select(column, "rows").distinct()
+    return lists.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+
+
+def retire_types(event_types: DataFrame, pairs: DataFrame, series_after: DataFrame, instances_after: DataFrame):
     """Delete old types that no tag refers to any more.
 
     Returns the new event_types table and the one-row report.
     """
     spark = event_types.sparkSession
-    old = spark.createDataFrame([(o,) for o, _ in pairs], "id bigint")
+    old = pairs.select(F.col("old_id").alias("id"))
     still = (
         series_after.select(F.explode("event_type_ids").alias("id"))
         .unionByName(instances_after.select(F.explode("event_type_ids").alias("id")))

@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.lookup import collect_pairs
 from rollcall.operators import merge_orgs as MO
 from rollcall.operators import merge_types as MT
 from rollcall.operators import merge_users as MU
@@ -161,11 +160,6 @@ class TypeMerge:
         # Small (bounded by the requests); materialised once for every use.
         return materialize(R.event_type_merge_map(self.t["merge_requests"], self.t["event_types"]))
 
-    @cached_property
-    def pairs(self) -> list[tuple]:
-        # Bounded by the event_types dimension; checked before collecting.
-        return collect_pairs(self.map, "old_id", "new_id")
-
     def preview(self) -> DataFrame:
         et = self.t["event_types"].select("id", "name", "description")
         sides = self.map.select(F.col("old_id").alias("pair_old_id"), F.lit("old").alias("side"), F.col("old_id").alias("id")).unionByName(
@@ -174,29 +168,29 @@ class TypeMerge:
         return sides.join(et, "id", "inner").select("pair_old_id", "side", "id", "name", "description")
 
     def overlap(self) -> DataFrame:
-        return MT.overlap(self.t["series"], self.pairs, "series").unionByName(
-            MT.overlap(self.t["event_instances"], self.pairs, "event_instances")
+        return MT.overlap(self.t["series"], self.map, "series").unionByName(
+            MT.overlap(self.t["event_instances"], self.map, "event_instances")
         )
 
     @cached_property
     def series_report(self) -> DataFrame:
-        return MT.retag_report(self.t["series"], self.pairs)
+        return MT.retag_report(self.t["series"], self.map)
 
     @cached_property
     def instances_report(self) -> DataFrame:
-        return MT.retag_report(self.t["event_instances"], self.pairs)
+        return MT.retag_report(self.t["event_instances"], self.map)
 
     @cached_property
     def series_after(self) -> DataFrame:
-        return MT.retag_table(self.t["series"], self.pairs)
+        return MT.retag_table(self.t["series"], self.map)
 
     @cached_property
     def instances_after(self) -> DataFrame:
-        return MT.retag_table(self.t["event_instances"], self.pairs)
+        return MT.retag_table(self.t["event_instances"], self.map)
 
     @cached_property
     def retired(self):
-        return MT.retire_types(self.t["event_types"], self.pairs, self.series_after, self.instances_after)
+        return MT.retire_types(self.t["event_types"], self.map, self.series_after, self.instances_after)
 
     def summary(self) -> DataFrame:
         s = self.series_report.agg(F.sum("dropped").alias("d"), F.sum("retagged").alias("r"))
@@ -211,12 +205,10 @@ class TypeMerge:
         )
 
     def residual(self) -> DataFrame:
-        olds = F.array(*[F.lit(o).cast("bigint") for o, _ in self.pairs])
         parts = []
         for table, df in [("series", self.series_after), ("event_instances", self.instances_after)]:
-            hit = F.arrays_overlap(F.col("event_type_ids"), olds) if self.pairs else F.lit(False)
             parts.append(
-                df.agg(F.count_if(F.coalesce(hit, F.lit(False))).alias("rows")).select(
+                MT.rows_with_old_tags(df, self.map).select(
                     F.lit("event_type").alias("merge_kind"), F.lit(table).alias("table_name"), F.lit("event_type_ids").alias("column_name"), "rows"
                 )
             )
@@ -268,39 +260,35 @@ class OrgMerge:
         # Small (bounded by the requests); materialised once for every use.
         return materialize(R.org_merge_map(self.t["merge_requests"], self.t["orgs"]))
 
-    @cached_property
-    def pairs(self) -> list[tuple]:
-        # Bounded by the orgs dimension; checked before collecting.
-        return collect_pairs(self.map, "old_id", "new_id")
-
     def impact(self) -> DataFrame:
-        return MO.impact(self.t["series"], self.t["event_instances"], self.pairs)
+        return MO.impact(self.t["series"], self.t["event_instances"], self.map)
 
     def moved_instances(self) -> DataFrame:
-        return MO.moved_rows(self.t["event_instances"], self.pairs)
+        return MO.moved_rows(self.t["event_instances"], self.map)
 
     def moved_series(self) -> DataFrame:
-        return MO.moved_rows(self.t["series"], self.pairs)
+        return MO.moved_rows(self.t["series"], self.map)
 
     @cached_property
     def after(self) -> dict[str, DataFrame]:
         t = self.t
         out = {name: t[name] for name, _ in MO.ORG_REFERENCES}
-        out["series"] = MO.remap_org(t["series"], self.pairs)
-        out["event_instances"] = MO.remap_org(t["event_instances"], self.pairs)
+        out["series"] = MO.remap_org(t["series"], self.map)
+        out["event_instances"] = MO.remap_org(t["event_instances"], self.map)
         return out
 
     @cached_property
     def retired(self):
-        return MO.retire(self.after, self.pairs)
+        return MO.retire(self.after, self.map)
 
     def residual(self) -> DataFrame:
-        olds = [o for o, _ in self.pairs]
+        olds = self.map.select(F.col("old_id").alias("org_id"))
         parts = []
         for table in ["series", "event_instances"]:
             parts.append(
                 self.after[table]
-                .agg(F.count_if(F.col("org_id").isin(olds)).alias("rows"))
+                .join(olds, "org_id", "left_semi")
+                .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit("org").alias("merge_kind"), F.lit(table).alias("table_name"), F.lit("org_id").alias("column_name"), "rows")
             )
         return parts[0].unionByName(parts[1])

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from rollcall.operators import merge_types as MT
 from rollcall.operators import merge_users as MU
 from rollcall.operators import requests as R
-from rollcall.plans.merges import UserMerge
+from rollcall.plans.merges import OrgMerge, TypeMerge, UserMerge
 from rollcall.sources.tables import TableSet
 
 
+PAIRS = "old_id long, new_id long"
+
+
 def sequential_retag(tags, pairs):
     """One pair at a time in ascending old id: drop old tags if the row has the
     survivor, else turn them into the survivor."""
@@ -33,17 +36,32 @@ def sequential_retag(tags, pairs):
 def test_batch_retag_equals_sequential(spark, rows, mapping):
     pairs = sorted(mapping.items())
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "id long, event_type_ids array<long>")
-    got = {r.id: r.event_type_ids for r in MT.retag_report(df, pairs).collect()}
+    got = {r.id: r.event_type_ids for r in MT.retag_report(df, spark.createDataFrame(pairs, PAIRS)).collect()}
     for i, r in enumerate(rows):
         assert got[i] == sequential_retag(r, pairs)
 
 
 def test_retag_counts(spark):
     df = spark.createDataFrame([(1, [2, 3, 3]), (2, [1, 2]), (3, [])], "id long, event_type_ids array<long>")
-    got = {r.id: (r.event_type_ids, r.dropped, r.retagged) for r in MT.retag_report(df, [(2, 1), (3, 1)]).collect()}
+    got = {r.id: (r.event_type_ids, r.dropped, r.retagged) for r in MT.retag_report(df, spark.createDataFrame([(2, 1), (3, 1)], PAIRS)).collect()}
     assert got == {1: ([1], 2, 1), 2: ([1], 1, 0), 3: ([], 0, 0)}
 
 
+def test_more_than_100_000_pairs(spark):
+    n = 100_001
+    ids = spark.range(1, 2 * n + 1)
+    requests = lambda kind: spark.range(1, n + 1).select(
+        F.col("id").alias("request_id"), F.lit(kind).alias("kind"), F.col("id").cast("string").alias("old_value"),
+        (F.col("id") + n).cast("string").alias("new_value"), F.lit(dt.datetime(2024, 1, 1)).alias("requested_at"),
+    )
+    rows = spark.createDataFrame([(1, [5, n + 5], 7), (2, [n, n], n), (3, None, None), (4, [2 * n], 2 * n)], "id long, event_type_ids array<long>, org_id long")
+    tables = {"series": rows, "event_instances": rows, "event_types": ids, "orgs": ids}
+    types = TypeMerge(TableSet(spark, None, tables | {"merge_requests": requests("event_type")}))
+    assert {r.id: r.event_type_ids for r in types.series_after.collect()} == {1: [n + 5], 2: [2 * n] * 2, 3: [], 4: [2 * n]}
+    orgs = OrgMerge(TableSet(spark, None, tables | {"merge_requests": requests("org")}))
+    assert {(r.id, r.previous_org_id, r.org_id) for r in orgs.moved_series().collect()} == {(1, 7, n + 7), (2, n, 2 * n)}
+
+
 def test_attendance_conflict_rules(spark):
     # (id, instance, user, is_planned); user 9 survives, 5 is merged into it.
     rows = [

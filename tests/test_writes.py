@@ -30,7 +30,7 @@ def test_type_and_org_merge_writes(spark, data_dir, scratch):
     tm = TypeMerge(t)
     tm.write(f"{scratch}/types")
     out = TableSet(spark, f"{scratch}/types")
-    olds = [o for o, _ in tm.pairs]
+    olds = [r.old_id for r in tm.map.collect()]
     for name in ["series", "event_instances"]:
         assert out[name].where(F.arrays_overlap("event_type_ids", F.array(*[F.lit(o).cast("bigint") for o in olds]))).count() == 0
         assert out[name].count() == t[name].count()
