@@ -1,12 +1,11 @@
 """Record numbering and id allocation.
 
-Both are done without a single-partition window. Rows are cut into ordered
-buckets by boundaries taken from a bounded sample; each bucket is numbered
-with ``row_number`` and shifted by the row counts of the buckets before it.
-The boundaries are fixed literals in the plan, so a recomputed partition
-gets exactly the same numbers, and a hot leading key (one file holding most
-rows) is still spread over many buckets because boundaries use the whole
-order.
+Both are done without a single-partition window. Rows are dealt into ordered
+buckets by range and written with their bucket; each bucket is numbered with
+``row_number`` and shifted by the row counts of the buckets before it. As the
+buckets are stored, a recomputed partition gets exactly the same numbers, and a
+hot leading key (one file holding most rows) is still spread over many buckets
+because the ranges use the whole order.
 """
 
 from __future__ import annotations
@@ -16,63 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sample rows drawn per bucket when choosing boundaries, and the hard cap
-# on the sample that reaches the driver (per bucket).
-_SAMPLE_PER_BUCKET = 40
-_SAMPLE_CAP_PER_BUCKET = 120
-# Inputs up to this many rows are numbered in one bucket (one task).
-_ONE_BUCKET_ROWS = 500_000
-
-
-def _num_buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def _sort_key(row) -> tuple:
-    # Spark orders NULL first in ascending order; strings compare as UTF-8
-    # bytes, which is code point order, the same as Python's.
-    return tuple((v is not None, v) for v in row)
-
-
-def _boundaries(df: DataFrame, order: Sequence[str], buckets: int) -> list[tuple]:
-    total = df.count()
-    if total <= _ONE_BUCKET_ROWS or buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / total)
-    sample = (
-        df.select(*order)
-        .sample(withReplacement=False, fraction=fraction, seed=7)
-        .limit(buckets * _SAMPLE_CAP_PER_BUCKET)
-        .collect()
-    )
-    keys = sorted((tuple(r) for r in sample), key=_sort_key)
-    if not keys:
-        return []
-    out = []
-    for i in range(1, buckets):
-        k = keys[min(len(keys) - 1, (i * len(keys)) // buckets)]
-        if not out or _sort_key(k) > _sort_key(out[-1]):
-            out.append(k)
-    return out
-
-
-def _literal_key(values: tuple, order: Sequence[str]) -> Column:
-    return F.struct(*[F.lit(v).alias(c) for v, c in zip(values, order)])
-
-
-def _bucket_expr(key: Column, bounds: list[tuple], order: Sequence[str], lo: int = 0, hi: int | None = None) -> Column:
-    """Number of boundaries <= key, as a balanced tree of comparisons."""
-    if hi is None:
-        hi = len(bounds)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= _literal_key(bounds[mid], order), _bucket_expr(key, bounds, order, mid + 1, hi)).otherwise(
-        _bucket_expr(key, bounds, order, lo, mid)
-    )
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder
@@ -107,18 +49,17 @@ def dense_number(
     numbering does not depend on how the input is partitioned.
     """
     order = list(order)
-    n = _num_buckets(df, buckets)
-    # The input is read three times (count, sample, numbering); materialise
-    # it once in the shared checkpoint folder so upstream work is not redone.
+    # Ranges are chosen from a sample, which reads the input once more;
+    # materialise it first so upstream work is not redone.
     df = materialize(df)
-    bounds = _boundaries(df, order, n)
+    ranged = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    ranged = ranged.withColumn("__bucket", F.spark_partition_id())
+    bucketed = materialize(ranged)
+    if bucketed is ranged:
+        # Not written for want of a checkpoint folder: other ranges could be
+        # drawn at the next read, so the buckets are kept on the executors.
+        bucketed = ranged.localCheckpoint()
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if not bounds:
-        # Small input (count checked): one bucket, numbered in one task.
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + start_col).cast("long"))
-    key = F.struct(*[F.col(c) for c in order])
-    bucketed = df.withColumn("__bucket", _bucket_expr(key, bounds, order).cast("int"))
     counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     # One row per bucket: a window over it is small by construction.
     w = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import keys as K
 
 
-def test_dense_number_many_buckets_and_hot_key(spark, monkeypatch):
-    monkeypatch.setattr(K, "_ONE_BUCKET_ROWS", 10)
+def test_dense_number_many_buckets_and_hot_key(spark):
     # One hot leading key holds most rows: numbering must still be exact.
     df = spark.range(5000).select(
         F.when(F.col("id") < 4000, F.lit("hot")).otherwise(F.concat(F.lit("f"), (F.col("id") % 7).cast("string"))).alias("file"),
@@ -19,14 +18,20 @@ def test_dense_number_many_buckets_and_hot_key(spark, monkeypatch):
     assert [(r.file, r.row_no) for r in rows] == expected
 
 
-def test_dense_number_independent_of_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(K, "_ONE_BUCKET_ROWS", 10)
+def test_dense_number_independent_of_partitioning(spark):
     df = spark.range(777).select((F.col("id") * 38 % 777).alias("k"))
     a = {r.k: r.seq for r in K.dense_number(df.repartition(3), ["k"]).collect()}
     b = {r.k: r.seq for r in K.dense_number(df.repartition(11), ["k"], buckets=5).collect()}
     assert a == b == {k: k + 1 for k in range(777)}
 
 
+def test_struct_order_over_many_tasks(spark):
+    n = 600_000
+    df = spark.range(n).select(F.lit("f").alias("file"), F.struct((F.col("id") * 7 % n).alias("b"), F.lit(0).alias("m")).alias("pos"))
+    out = K.number_within(df, "file", "pos", "row_no")
+    assert out.where(F.col("row_no") != F.col("pos.b") + 1).count() == 0 and out.count() == n
+
+
 def test_number_within_groups(spark):
     df = spark.createDataFrame([("a", 5), ("a", 9), ("b", 1), ("a", 7)], "g string, o long")
     got = sorted((r.g, r.o, r.pos) for r in K.number_within(df, "g", "o", "pos").collect())
