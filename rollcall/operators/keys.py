@@ -15,25 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import new_work_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder
     and read it back, cutting its lineage.
 
     Unlike an eager ``checkpoint()``, which computes the plan once for the
-    action and again for the write, this computes it once. Without a
-    checkpoint folder the frame is returned unchanged (results stay correct,
-    only slower).
+    action and again for the write, this computes it once. The session must
+    name a checkpoint folder.
     """
-    import uuid
-
-    spark = df.sparkSession
-    opt = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not opt.isDefined():
-        return df
-    path = f"{str(opt.get()).rstrip('/')}/rollcall-tables/{uuid.uuid4().hex}"
+    path = new_work_dir(df.sparkSession, "table")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def dense_number(
@@ -46,19 +41,13 @@ def dense_number(
     """Number rows ``start, start+1, ...`` without gaps in ``order``.
 
     ``order`` names columns forming a total order (unique per row), so the
-    numbering does not depend on how the input is partitioned.
+    numbering does not depend on how the input is partitioned. The rows are
+    written once, so long texts are better joined to the numbers afterwards.
     """
     order = list(order)
-    # Ranges are chosen from a sample, which reads the input once more;
-    # materialise it first so upstream work is not redone.
-    df = materialize(df)
     ranged = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
-    ranged = ranged.withColumn("__bucket", F.spark_partition_id())
-    bucketed = materialize(ranged)
-    if bucketed is ranged:
-        # Not written for want of a checkpoint folder: other ranges could be
-        # drawn at the next read, so the buckets are kept on the executors.
-        bucketed = ranged.localCheckpoint()
+    # Other ranges could be drawn at the next read, so the buckets are written.
+    bucketed = materialize(ranged.withColumn("__bucket", F.spark_partition_id()))
     start_col = start if isinstance(start, Column) else F.lit(start)
     counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     # One row per bucket: a window over it is small by construction.
