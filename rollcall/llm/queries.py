@@ -11,13 +11,17 @@ from rollcall.llm.decontaminate import find_passages
 from rollcall.llm.embedding_links import embedding_links
 from rollcall.llm.main_text import extract
 from rollcall.llm.mixing import mix
+from rollcall.llm.manifest import with_proofs
 from rollcall.llm.near_duplicates import near_duplicates
+from rollcall.llm.packing import packed_sequences
 from rollcall.llm.quality import held_out, train, with_scores
 from rollcall.llm.repeated_passages import without_repeats
 from rollcall.llm.token_files import read_tokens, write_tokens
+from rollcall.llm.whitening import whiten
 from rollcall.session import new_work_dir
 
 WORD_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+BYTE_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 #: Documents with a lower score count as of low quality.
 LEAST_QUALITY = 0.3
 
@@ -80,3 +84,25 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'tokens')}/ids"
     write_tokens(_table(spark, folder, "documents"), path, WORD_VOCABULARY, end_id=2)
     return read_tokens(spark, path, with_ids=False).drop("ids")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight strongest directions of all, at unit variance."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of at most 1,024 tokens, with a checksum of its ids."""
+    packed = packed_sequences(_table(spark, folder, "documents"), BYTE_VOCABULARY)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step"
+    )
+
+
+def document_proofs(documents: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
+    """The manifest's digests for each document, with one digest for all siblings in its proof."""
+    proven = with_proofs(documents, received)
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    return proven.withColumn("proof_sha256", F.sha2(siblings.cast("binary"), 256)).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"
+    )
