@@ -1,7 +1,8 @@
 """Jobs over raw posts batches: staging, validation and the attendance import.
 
 Each function takes a SparkSession and the folder holding the stored tables
-and returns a DataFrame; none writes unless its name says so.
+and returns a DataFrame. The stored tables stay as they are; jobs that write
+keep the new ones under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import posts as P
 from rollcall.plans.attendance_import import AttendanceImport, backout, resume
 from rollcall.session import new_work_dir
+from rollcall.sources.database import Database
 from rollcall.sources.tables import TableSet
 
 
@@ -97,8 +99,14 @@ def import_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_attendance(spark: SparkSession, base: str) -> DataFrame:
-    """New event instances of every passing file (computed, not written)."""
-    return _import(spark, base).instances
+    """Imports every passing file; returns the new event instances as written."""
+    database = Database(spark, base, new_work_dir(spark, "import"))
+    change = database.change()
+    AttendanceImport(change.tables, change.tables["posts"]).apply(change)
+    change.commit()
+    return database.tables["event_instances"].join(database.report("import_files"), "id").select(
+        "source_file", "id", "org_id", "location_id", "series_id", "start_date", "start_time", "name", "description", "backblast", "pax_count"
+    )
 
 
 def import_attendance_dry_run(spark: SparkSession, base: str) -> DataFrame:

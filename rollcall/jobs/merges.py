@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rollcall.operators import merge_orgs as MO
 from rollcall.operators import merge_users as MU
 from rollcall.operators import requests as R
-from rollcall.plans.merges import OrgMerge, TypeMerge, UserMerge
+from rollcall.plans.merges import OrgMerge, TypeMerge, UserMerge, write_merge
+from rollcall.session import new_work_dir
+from rollcall.sources.database import Database
 from rollcall.sources.tables import TableSet
 
 
@@ -21,6 +23,10 @@ def _t(spark: SparkSession, base: str) -> TableSet:
     return TableSet(spark, base)
 
 
+def _written(spark: SparkSession, base: str, merge) -> Database:
+    return write_merge(merge, Database(spark, base, new_work_dir(spark, "merge")))
+
+
 # -- user merge -------------------------------------------------------------
 
 
@@ -91,8 +97,21 @@ def retire_merged_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_users(spark: SparkSession, base: str) -> DataFrame:
-    """Per table: rows before, kept, moved and dropped by the user merge."""
-    return UserMerge(_t(spark, base)).summary()
+    """Writes the user merge; per table, rows before, kept, moved and dropped."""
+    given, written = _t(spark, base), _written(spark, base, UserMerge)
+    left = {name: written.tables[name].select(F.count(F.lit(1))).scalar() for name in ["slack_users", "users"]}
+    out = None
+    for name in ["slack_users", "user_grants", "attendance", "users"]:
+        before = given[name].agg(F.count(F.lit(1)).alias("rows_before"))
+        if name in left:
+            counts = before.select("rows_before", F.lit(0).cast("long").alias("moved"), (F.col("rows_before") - left[name]).alias("dropped"))
+        else:
+            actions = written.report(f"merged_{name.removeprefix('user_')}")
+            count = lambda moved: actions.where((F.col("action") == MU.MOVE) == moved).select(F.count(F.lit(1))).scalar()
+            counts = before.select("rows_before", count(True).alias("moved"), count(False).alias("dropped"))
+        part = counts.select(F.lit(name).alias("table_name"), "rows_before", (F.col("rows_before") - F.col("moved") - F.col("dropped")).alias("kept"), "moved", "dropped")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # -- event type merge ---------------------------------------------------------
@@ -139,8 +158,15 @@ def retire_event_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_event_types(spark: SparkSession, base: str) -> DataFrame:
-    """Per table: tags dropped and retagged, and types deleted."""
-    return TypeMerge(_t(spark, base)).merge_report()
+    """Writes the event type merge; per table, tags dropped and retagged, and types deleted."""
+    given, written = _t(spark, base), _written(spark, base, TypeMerge)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    types = given["event_types"].join(written.tables["event_types"], "id", "left_anti")
+    out = types.agg(F.count(F.lit(1)).alias("dropped")).select(F.lit("event_types").alias("table_name"), "dropped", F.lit(0).cast("long").alias("retagged"))
+    for name in ["series", "event_instances"]:
+        counts = written.report(f"retagged_{name}").agg(total("dropped"), total("retagged"))
+        out = out.unionByName(counts.select(F.lit(name).alias("table_name"), "*"))
+    return out
 
 
 # -- org merge -----------------------------------------------------------------
@@ -177,8 +203,12 @@ def retire_orgs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_orgs(spark: SparkSession, base: str) -> DataFrame:
-    """Per org pair: instances and series moved, and whether the old org was deleted."""
-    return OrgMerge(_t(spark, base)).merge_report()
+    """Writes the org merge; per pair, instances and series moved, and whether the old org was deleted."""
+    written = _written(spark, base, OrgMerge)
+    deleted = written.report("left_org_references").select("old_id", "deleted")
+    return written.report("org_merge_impact").join(deleted, "old_id").select(
+        F.col("old_id").alias("old_org"), F.col("new_id").alias("new_org"), F.col("instances").alias("instances_moved"), F.col("series").alias("series_moved"), "deleted"
+    )
 
 
 # -- across merges -----------------------------------------------------------
@@ -215,7 +245,8 @@ def blocking_references(spark: SparkSession, base: str) -> DataFrame:
 def merge_dry_run_report(spark: SparkSession, base: str) -> DataFrame:
     """Rows each merge would update or delete per table, writing nothing."""
     t = _t(spark, base)
-    return UserMerge(t).dry_run_rows().unionByName(TypeMerge(t).dry_run_rows()).unionByName(OrgMerge(t).dry_run_rows())
+    users, types, orgs = (merge(t, hold=DataFrame.persist).dry_run_rows() for merge in (UserMerge, TypeMerge, OrgMerge))
+    return users.unionByName(types).unionByName(orgs)
 
 
 def resolve_merge_chains(spark: SparkSession, base: str) -> DataFrame:

@@ -73,12 +73,6 @@ def recompute_pax_count(event_instances: DataFrame, attendance: DataFrame) -> Da
     )
 
 
-def with_recomputed_pax_count(event_instances: DataFrame, attendance: DataFrame) -> DataFrame:
-    """event_instances with pax_count recomputed, other columns unchanged."""
-    new = recompute_pax_count(event_instances, attendance).select("id", F.col("pax_count").alias("__pax"))
-    return event_instances.join(new, "id", "left").withColumn("pax_count", F.col("__pax")).select(*event_instances.columns)
-
-
 def key_collisions(df: DataFrame, key: list[str]) -> DataFrame:
     """Keys held by two or more rows; a key with a NULL part never collides.
 
@@ -91,3 +85,13 @@ def key_collisions(df: DataFrame, key: list[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
     )
+
+
+def used_ids(tables, parent: str) -> DataFrame:
+    """The greatest ``id`` in a table and in each column that refers to it, dangling references included."""
+    out = tables[parent].agg(F.max("id").alias("id"))
+    for table, column, of, is_list in REFERENCES:
+        if of == parent:
+            value = F.array_max(column) if is_list else F.col(column)
+            out = out.unionByName(tables[table].agg(F.max(value).alias("id")))
+    return out

@@ -9,7 +9,7 @@ for attendance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import nullif_empty, parse_date, parse_id, preview
@@ -92,9 +92,11 @@ def stored_instances(instances: DataFrame) -> DataFrame:
 
 def build_attendance(records: DataFrame, instances: DataFrame, existing_attendance: DataFrame) -> DataFrame:
     """One attendance row per record, linked to its event's new instance id."""
-    keyed = with_event_key(records)
-    links = instances.select("source_file", *EVENT_KEY, F.col("id").alias("event_instance_id"))
-    joined = keyed.join(links, ["source_file", *EVENT_KEY], "inner")
+    # The key holds long texts; its digest stands for it from here on.
+    event = F.sha2(F.to_json(F.struct(*EVENT_KEY)).cast("binary"), 256).alias("event")
+    keyed = with_event_key(records).select(*RECORD, "user_id", "post_type", event)
+    links = instances.select("source_file", event, F.col("id").alias("event_instance_id"))
+    joined = keyed.join(links, ["source_file", "event"]).drop("event")
     with_ids = allocate_ids(joined, existing_attendance, RECORD, "id")
     return with_ids.select(
         *RECORD,
@@ -106,29 +108,23 @@ def build_attendance(records: DataFrame, instances: DataFrame, existing_attendan
     )
 
 
-def build_attendance_types(attendance: DataFrame) -> DataFrame:
-    """Type 2 for an exact 'Q', type 3 for an exact 'Co-Q'; others get no row."""
+def attendance_type() -> Column:
+    """Type 2 for an exact 'Q', type 3 for an exact 'Co-Q'; others have none."""
     types = F.create_map(*[x for k, v in ATTENDANCE_TYPE_IDS.items() for x in (F.lit(k), F.lit(v).cast("long"))])
+    return types[F.col("post_type")]
+
+
+def build_attendance_types(attendance: DataFrame) -> DataFrame:
     return (
-        attendance.select(*RECORD, F.col("id").alias("attendance_id"), types[F.col("post_type")].alias("attendance_type_id"))
+        attendance.select(*RECORD, F.col("id").alias("attendance_id"), attendance_type().alias("attendance_type_id"))
         .where(F.col("attendance_type_id").isNotNull())
     )
 
 
-def stored_attendance(attendance: DataFrame, types: DataFrame) -> DataFrame:
+def stored_attendance(attendance: DataFrame) -> DataFrame:
     """Rows as written to attendance, with their type ids as a list."""
-    tags = types.select(F.col("attendance_id").alias("id"), "attendance_type_id")
-    return (
-        attendance.join(tags, "id", "left")
-        .select(
-            "id",
-            "event_instance_id",
-            "user_id",
-            "is_planned",
-            F.when(F.col("attendance_type_id").isNull(), F.array().cast("array<bigint>"))
-            .otherwise(F.array("attendance_type_id"))
-            .alias("attendance_type_ids"),
-        )
+    return attendance.select(
+        "id", "event_instance_id", "user_id", "is_planned", F.array_compact(F.array(attendance_type())).alias("attendance_type_ids")
     )
 
 
@@ -157,7 +153,7 @@ def backout_manifest(instances: DataFrame, attendance: DataFrame, types: DataFra
     }
     out = None
     for step, table, key_column in BACKOUT_STEPS:
-        part = parts[table].distinct().select(
+        part = parts[table].select(
             F.lit(step).cast("int").alias("step"),
             F.lit(table).alias("table_name"),
             F.lit(key_column).alias("key_column"),

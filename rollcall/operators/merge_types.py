@@ -17,6 +17,8 @@ This equals merging the pairs one at a time in ascending old id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,13 @@ def _mapped_lists(df: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
     return lists.withColumn("old_id", F.explode(F.array_distinct(column))).join(pairs.select("old_id", "new_id"), "old_id")
 
 
-def retag(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
+def retag(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids", hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Add ``new_tags`` (ascending, copies kept), ``dropped`` and ``retagged``."""
     maps = _mapped_lists(df, pairs, column).groupBy(column).agg(F.map_from_entries(F.collect_list(F.struct("old_id", "new_id"))).alias("__m"))
     labelled = _labelled_tags(F.col(column), F.col("__m"))
-    # Written once, so that Spark knows its size and can broadcast it: a list
-    # that most rows have would otherwise go to one task.
-    return df.join(materialize(maps), column, "left").withColumn("__l", labelled).withColumns(
+    # Held, so that Spark knows its size and can broadcast it: a list that
+    # most rows have would otherwise go to one task.
+    return df.join(hold(maps), column, "left").withColumn("__l", labelled).withColumns(
         {
             "new_tags": F.array_sort(F.transform(F.filter("__l", lambda x: x["kind"] != DROP), lambda x: x["tag"])),
             "dropped": F.size(F.filter("__l", lambda x: x["kind"] == DROP)).cast("long"),
@@ -64,14 +66,20 @@ def retag(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> Da
     ).drop("__l", "__m")
 
 
-def retag_report(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
-    out = retag(df, pairs, column)
+def retag_report(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids", hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    out = retag(df, pairs, column, hold)
     return out.select("id", F.col("new_tags").alias(column), "dropped", "retagged")
 
 
-def retag_table(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
+def retagged_rows(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids") -> DataFrame:
+    """The rows whose tags change, with the new ones and ``dropped`` and ``retagged``."""
+    out = retag(df, pairs, column).where((F.col("dropped") > 0) | (F.col("retagged") > 0))
+    return out.withColumn(column, F.col("new_tags")).drop("new_tags")
+
+
+def retag_table(df: DataFrame, pairs: DataFrame, column: str = "event_type_ids", hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The table with tags rewritten, every other column unchanged."""
-    out = retag(df, pairs, column)
+    out = retag(df, pairs, column, hold)
     return out.withColumn(column, F.col("new_tags")).select(*df.columns)
 
 

@@ -67,38 +67,41 @@ def position_preview(user_grants: DataFrame, users: DataFrame, orgs: DataFrame,
     )
 
 
-def grants_labelled(user_grants: DataFrame, user_map: DataFrame) -> DataFrame:
-    """Every grant row with its action: keep, move or drop.
+def merged_grants(user_grants: DataFrame, user_map: DataFrame) -> DataFrame:
+    """The grants of old users with their action: move or drop.
 
     An old user's role is dropped when the survivor already holds a role
     with the same grant_id and an equal non-NULL org_id; everything else of
     an old user moves, duplicates included.
     """
-    g = user_grants.join(_old_ids(user_map), "user_id", "left")
     survivor_roles = (
         user_grants.where((F.col("grant_kind") == ROLE) & F.col("org_id").isNotNull())
         .join(user_map.select(F.col("new_id").alias("user_id")).distinct(), "user_id", "left_semi")
         .select(F.col("user_id").alias("new_id"), "grant_id", "org_id", F.lit(True).alias("__held"))
         .distinct()
     )
-    g = g.join(survivor_roles, ["new_id", "grant_id", "org_id"], "left")
-    action = (
-        F.when(F.col("new_id").isNull(), F.lit(KEEP))
-        .when((F.col("grant_kind") == ROLE) & F.col("__held").isNotNull(), F.lit("drop"))
-        .otherwise(F.lit(MOVE))
-    )
+    g = user_grants.join(_old_ids(user_map), "user_id").join(survivor_roles, ["new_id", "grant_id", "org_id"], "left")
+    drop = (F.col("grant_kind") == ROLE) & F.col("__held").isNotNull()
     return g.select(
         "id",
         "grant_kind",
         "grant_id",
         "grant_name",
         F.col("user_id").alias("previous_user_id"),
-        F.when(action == MOVE, F.col("new_id")).otherwise(F.col("user_id")).alias("user_id"),
+        F.when(drop, F.col("user_id")).otherwise(F.col("new_id")).alias("user_id"),
         "org_id",
-        action.alias("action"),
+        F.when(drop, F.lit("drop")).otherwise(F.lit(MOVE)).alias("action"),
     )
 
 
+def grants_labelled(user_grants: DataFrame, user_map: DataFrame) -> DataFrame:
+    """Every grant row with its action: keep, move or drop."""
+    kept = user_grants.join(_old_ids(user_map), "user_id", "left_anti")
+    kept = kept.withColumns({"previous_user_id": F.col("user_id"), "action": F.lit(KEEP)})
+    merged = merged_grants(user_grants, user_map)
+    return kept.select(*merged.columns).unionByName(merged)
+
+
 def grants_after(user_grants: DataFrame, user_map: DataFrame) -> DataFrame:
     labelled = grants_labelled(user_grants, user_map)
     return labelled.where(F.col("action") != "drop").select(
@@ -106,13 +109,13 @@ def grants_after(user_grants: DataFrame, user_map: DataFrame) -> DataFrame:
     )
 
 
-def attendance_labelled(attendance: DataFrame, user_map: DataFrame) -> DataFrame:
-    """Every attendance row with keep / move / drop_planned / drop_actual.
+def merged_attendance(attendance: DataFrame, user_map: DataFrame) -> DataFrame:
+    """The attendance rows of old users with move / drop_planned / drop_actual.
 
-    For an old user's row, the survivor's own rows on the same instance
-    decide: any planned row drops it as 'drop_planned', else any actual row
-    as 'drop_actual', else it moves. Survivor rows with a NULL flag count
-    for neither. Also carries the survivor flags used by the counts.
+    The survivor's own rows on the same instance decide: any planned row
+    drops it as 'drop_planned', else any actual row as 'drop_actual', else it
+    moves. Survivor rows with a NULL flag count for neither. Also carries the
+    survivor flags used by the counts.
     """
     survivors = user_map.select(F.col("new_id").alias("user_id")).distinct()
     flags = (
@@ -124,10 +127,9 @@ def attendance_labelled(attendance: DataFrame, user_map: DataFrame) -> DataFrame
         )
         .withColumnRenamed("user_id", "new_id")
     )
-    a = attendance.join(_old_ids(user_map), "user_id", "left").join(flags, ["event_instance_id", "new_id"], "left")
+    a = attendance.join(_old_ids(user_map), "user_id").join(flags, ["event_instance_id", "new_id"], "left")
     action = (
-        F.when(F.col("new_id").isNull(), F.lit(KEEP))
-        .when(F.coalesce(F.col("s_planned"), F.lit(False)), F.lit(DROP_PLANNED))
+        F.when(F.coalesce(F.col("s_planned"), F.lit(False)), F.lit(DROP_PLANNED))
         .when(F.coalesce(F.col("s_actual"), F.lit(False)), F.lit(DROP_ACTUAL))
         .otherwise(F.lit(MOVE))
     )
@@ -143,6 +145,14 @@ def attendance_labelled(attendance: DataFrame, user_map: DataFrame) -> DataFrame
     )
 
 
+def attendance_labelled(attendance: DataFrame, user_map: DataFrame) -> DataFrame:
+    """Every attendance row with its action: keep, move or a drop."""
+    kept = attendance.join(_old_ids(user_map), "user_id", "left_anti")
+    kept = kept.withColumns({"action": F.lit(KEEP), "new_id": F.lit(None).cast("long"), "survivor_actual": F.lit(False)})
+    merged = merged_attendance(attendance, user_map)
+    return kept.select(*merged.columns).unionByName(merged)
+
+
 def attendance_after(attendance: DataFrame, user_map: DataFrame) -> DataFrame:
     """attendance with dropped rows removed and moved rows on the survivor."""
     labelled = attendance_labelled(attendance, user_map)
@@ -155,8 +165,7 @@ def attendance_counts(attendance: DataFrame, user_map: DataFrame) -> DataFrame:
     Actual attendance is lost when an old user's unplanned row is dropped
     only because the survivor planned to attend and never attended.
     """
-    labelled = attendance_labelled(attendance, user_map).where(F.col("new_id").isNotNull())
-    counts = labelled.groupBy("new_id").agg(
+    counts = merged_attendance(attendance, user_map).groupBy("new_id").agg(
         F.count_if(F.col("action") == DROP_PLANNED).alias("dropped_planned"),
         F.count_if(F.col("action") == DROP_ACTUAL).alias("dropped_actual"),
         F.count_if(F.col("action") == MOVE).alias("moved"),

@@ -9,6 +9,8 @@ request at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def _finish(requests: DataFrame, first_reason, pairs: DataFrame, exclude_same_re
 # -- users -------------------------------------------------------------------
 
 
-def user_request_parts(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def user_request_parts(requests: DataFrame, users: DataFrame, hold: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, DataFrame]:
     """Per user request: its checks; and its (request_id, old_id, new_id) pairs.
 
     The old list is split on ',' without trimming; emails match exactly.
@@ -75,9 +77,9 @@ def user_request_parts(requests: DataFrame, users: DataFrame) -> tuple[DataFrame
     )
     self_merge = pairs.where(F.col("old_id") == F.col("new_id")).select("request_id").distinct().withColumn("__self", F.lit(True))
     checks = checks.join(self_merge, "request_id", "left")
-    # Both are as small as the requests; write them once so the checks and
-    # the conflict rule do not each rescan users.
-    return materialize(checks), materialize(pairs)
+    # Both are as small as the requests; held, so that the checks and the
+    # conflict rule do not each rescan users.
+    return hold(checks), hold(pairs)
 
 
 def _user_first_reason():
@@ -89,14 +91,14 @@ def _user_first_reason():
     )
 
 
-def user_request_errors(requests: DataFrame, users: DataFrame) -> DataFrame:
-    checks, pairs = user_request_parts(requests, users)
+def user_request_errors(requests: DataFrame, users: DataFrame, hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    checks, pairs = user_request_parts(requests, users, hold)
     return _finish(checks, _user_first_reason(), pairs, exclude_same_request=True)
 
 
-def user_merge_map(requests: DataFrame, users: DataFrame) -> DataFrame:
+def user_merge_map(requests: DataFrame, users: DataFrame, hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """(old_id, new_id) of every passing user request, each pair once."""
-    checks, pairs = user_request_parts(requests, users)
+    checks, pairs = user_request_parts(requests, users, hold)
     errors = _finish(checks, _user_first_reason(), pairs, exclude_same_request=True)
     return pairs.join(errors, "request_id", "left_anti").select("old_id", "new_id").distinct()
 

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from rollcall.operators import load
 from rollcall.operators.keys import materialize
 from rollcall.operators import posts as P
-from rollcall.plans.commit_log import CommitLog, _exists
+from rollcall.plans.commit_log import CommitLog
+from rollcall.sources.files import exists
+from rollcall.sources.database import Change
 from rollcall.sources.tables import TableSet, read_table, table_path, write_tables
 
 NEW_TABLES = ["event_instances", "attendance", "attendance_types"]
@@ -116,17 +118,13 @@ class AttendanceImport:
 
     def dry_run_report(self) -> DataFrame:
         """Rows each table would gain; zero counts included."""
-        counts = None
-        for name, df in [
-            ("event_instances", self.instances),
-            ("attendance", self.attendance),
-            ("attendance_types", self.attendance_types),
-        ]:
-            part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), F.lit("insert").alias("action"), "row_count"
-            )
-            counts = part if counts is None else counts.unionByName(part)
-        return counts
+        # Counted by workout, without giving ids: nothing is written.
+        records = P.passing_records(self.staged, P.batch_gates(self.staged, *self._parents()))
+        leaders = F.count_if(F.col("post_type").isin(*P.ATTENDANCE_TYPE_IDS)).alias("attendance_types")
+        events = P.with_event_key(records).groupBy("source_file", *P.EVENT_KEY).agg(F.count(F.lit(1)).alias("attendance"), leaders)
+        totals = events.agg(F.count(F.lit(1)).alias("event_instances"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in NEW_TABLES[1:]])
+        rows = F.explode(F.array(*[F.struct(F.lit(c).alias("table_name"), F.lit("insert").alias("action"), F.col(c).alias("row_count")) for c in NEW_TABLES]))
+        return totals.select(rows.alias("r")).select("r.*")
 
     def attendance_key_collisions(self) -> DataFrame:
         """New attendance keys (instance, user, flag) that would repeat.
@@ -149,9 +147,18 @@ class AttendanceImport:
         """New rows in stored form, for appending to the stored tables."""
         return {
             "event_instances": load.stored_instances(self.instance_groups),
-            "attendance": load.stored_attendance(self.attendance, self.attendance_types),
+            "attendance": load.stored_attendance(self.attendance),
         }
 
+    def apply(self, change: Change) -> None:
+        """Writes the new rows, each file's outcome and findings, and the undo manifest."""
+        for name, rows in self.new_tables().items():
+            change.add(name, rows)
+        change.save("import_manifest", self.manifest())
+        change.save("import_files", self.instance_groups.select("id", "source_file"))
+        change.save("rejected_posts_files", self.gates)
+        change.save("import_outcome", self.file_outcomes())
+
     def write(self, dest: str) -> DataFrame:
         """Write the changed tables, the manifest and the per-file outcome.
 
@@ -165,13 +172,15 @@ class AttendanceImport:
         types = self.attendance_types
         new = {
             "event_instances": load.stored_instances(instances),
-            "attendance": load.stored_attendance(attendance, types),
+            "attendance": load.stored_attendance(attendance),
         }
         full = {
             name: self.tables[name].unionByName(df.select(*self.tables[name].columns))
             for name, df in new.items()
         }
         full["import_manifest"] = load.backout_manifest(load.instance_rows(instances), attendance, types)
+        # The manifest first: an import that stops part way can still be undone.
+        write_tables({"import_manifest": full.pop("import_manifest")}, dest)
         write_tables(full, dest)
         outcomes = _outcomes(self.posts, self.gates, load.instance_rows(instances), attendance, types)
         write_tables({"import_outcome": outcomes}, dest)
@@ -225,7 +234,7 @@ def _committed_new_rows(spark, log: CommitLog, name: str):
     paths = [
         table_path(log.attempt_dir(a), f"new_{name}")
         for a in log.committed_attempts()
-        if _exists(spark, table_path(log.attempt_dir(a), f"new_{name}") + "/_SUCCESS")
+        if exists(spark, table_path(log.attempt_dir(a), f"new_{name}") + "/_SUCCESS")
     ]
     return spark.read.parquet(*paths) if paths else None
 
@@ -281,7 +290,7 @@ def resume(tables: TableSet, posts: DataFrame, state: str, commit: bool = True,
     write_tables(
         {
             "new_event_instances": load.stored_instances(imp.instance_groups),
-            "new_attendance": load.stored_attendance(imp.attendance, imp.attendance_types),
+            "new_attendance": load.stored_attendance(imp.attendance),
             "import_manifest": imp.manifest(),
             "instance_files": imp.instance_groups.select("id", "source_file"),
         },

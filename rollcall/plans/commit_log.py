@@ -14,23 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().getName()) for s in fs.listStatus(p)]
+from rollcall.sources.files import children, exists
 
 
 class CommitLog:
@@ -43,8 +27,8 @@ class CommitLog:
 
     def _complete_attempts(self) -> list[int]:
         out = []
-        for name in _children(self.spark, f"{self.state}/log"):
-            if name.endswith(".parquet") and _exists(self.spark, f"{self.state}/log/{name}/_SUCCESS"):
+        for name in children(self.spark, f"{self.state}/log"):
+            if name.endswith(".parquet") and exists(self.spark, f"{self.state}/log/{name}/_SUCCESS"):
                 out.append(int(name.split(".")[0]))
         return sorted(out)
 
@@ -69,7 +53,7 @@ class CommitLog:
         return self._complete_attempts()
 
     def next_attempt(self) -> int:
-        taken = [int(n) for n in _children(self.spark, f"{self.state}/attempts") if n.isdigit()]
+        taken = [int(n) for n in children(self.spark, f"{self.state}/attempts") if n.isdigit()]
         return max(taken + self._complete_attempts() + [0]) + 1
 
     def attempt_dir(self, attempt: int) -> str:

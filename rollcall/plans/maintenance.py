@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.operators import audits as A
-from rollcall.sources.tables import TableSet, read_table, write_tables
+from rollcall.sources.database import Change
 
 
-def rewrite_pax_counts(tables: TableSet, dest: str) -> DataFrame:
-    """Write event_instances with head counts recomputed from attendance.
-
-    Every other column is unchanged. Returns the table as written.
-    """
-    new = A.with_recomputed_pax_count(tables["event_instances"], tables["attendance"])
-    write_tables({"event_instances": new}, dest)
-    return read_table(tables.spark, dest, "event_instances")
+def correct_pax_counts(change: Change) -> None:
+    """Writes the event instances whose head count differs from their attendance rows, corrected."""
+    instances = change.tables["event_instances"]
+    wrong = A.recompute_pax_count(instances, change.tables["attendance"]).where("changed").select(F.col("id").alias("_id"), F.col("pax_count").alias("_pax"))
+    corrected = instances.join(wrong, F.col("id") == F.col("_id")).withColumn("pax_count", F.col("_pax"))
+    change.put("event_instances", corrected.select(*instances.columns))

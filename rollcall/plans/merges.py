@@ -3,12 +3,14 @@
 Phase one rewrites the child tables (chat accounts, grants, attendance; tags
 on series and instances; the org of series and instances). Phase two
 deletes the merged-away parent rows that nothing refers to any more. Both
-phases are lazy DataFrames; ``write`` saves them to a new folder, so a dry
-run is simply not calling it. Remaps survive a blocked delete.
+phases are lazy DataFrames. ``apply`` writes the changed
+rows and what a reviewer needs into a change of the database; the second phase
+reads the tables as the first one wrote them. Remaps survive a blocked delete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,20 @@ from rollcall.operators import merge_types as MT
 from rollcall.operators import merge_users as MU
 from rollcall.operators import requests as R
 from rollcall.operators.keys import materialize
-from rollcall.sources.tables import TableSet, write_tables
+from rollcall.sources.database import Change, Database
+from rollcall.sources.tables import TableSet
+
+#: How the merge map and other small parts are kept between uses: written once,
+#: or with ``DataFrame.persist`` for a dry run, which writes nothing.
+Hold = Callable[[DataFrame], DataFrame]
+
+
+def write_merge(merge: type[UserMerge | TypeMerge | OrgMerge], database: Database) -> Database:
+    """Applies one merge to the tables of a database, on its own."""
+    change = database.change()
+    merge(change.tables).apply(change)
+    change.commit()
+    return database
 
 
 def _count(df: DataFrame):
@@ -27,17 +42,18 @@ def _count(df: DataFrame):
 
 
 class UserMerge:
-    def __init__(self, tables: TableSet):
+    def __init__(self, tables: TableSet, hold: Hold = materialize):
         self.t = tables
+        self.hold = hold
 
     @cached_property
     def errors(self) -> DataFrame:
-        return R.user_request_errors(self.t["merge_requests"], self.t["users"])
+        return R.user_request_errors(self.t["merge_requests"], self.t["users"], self.hold)
 
     @cached_property
     def map(self) -> DataFrame:
-        # Small (bounded by the requests); materialised once for every use.
-        return materialize(R.user_merge_map(self.t["merge_requests"], self.t["users"]))
+        # Small (bounded by the requests); kept for every use.
+        return self.hold(R.user_merge_map(self.t["merge_requests"], self.t["users"], self.hold))
 
     @cached_property
     def slack_after(self) -> DataFrame:
@@ -69,15 +85,15 @@ class UserMerge:
 
     def residual(self) -> DataFrame:
         """Rows of each child table still carrying an old user id."""
-        olds = self.map.select(F.col("old_id").alias("user_id"))
+        return self.left_references(self.map, {"slack_users": self.slack_after, "user_grants": self.grants_after, "attendance": self.attendance_after})
+
+    @staticmethod
+    def left_references(pairs: DataFrame, after: Mapping[str, DataFrame]) -> DataFrame:
+        olds = pairs.select(F.col("old_id").alias("user_id"))
         parts = []
-        for table, df in [
-            ("slack_users", self.slack_after),
-            ("user_grants", self.grants_after),
-            ("attendance", self.attendance_after),
-        ]:
+        for table in ["slack_users", "user_grants", "attendance"]:
             parts.append(
-                df.join(olds, "user_id", "left_semi")
+                after[table].join(olds, "user_id", "left_semi")
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit("user").alias("merge_kind"), F.lit(table).alias("table_name"), F.lit("user_id").alias("column_name"), "rows")
             )
@@ -111,13 +127,6 @@ class UserMerge:
             out = part if out is None else out.unionByName(part)
         return out
 
-    def summary(self) -> DataFrame:
-        """Per table: rows before, kept, moved, dropped."""
-        c = self._table_counts()
-        return c.select(
-            "table_name", "rows_before", (F.col("rows_before") - F.col("moved") - F.col("dropped")).alias("kept"), "moved", "dropped"
-        )
-
     def dry_run_rows(self) -> DataFrame:
         """(merge_kind, table_name, action, row_count) of this merge."""
         c = self._table_counts()
@@ -134,22 +143,34 @@ class UserMerge:
             F.lit("user").alias("merge_kind"), "table_name", "r.action", F.col("r.row_count").cast("long").alias("row_count")
         ).where(F.col("row_count") > 0)
 
-    def write(self, dest: str) -> None:
-        remaining, _, _ = self.retired
-        write_tables(
-            {
-                "slack_users": self.slack_after,
-                "user_grants": self.grants_after.select(*self.t["user_grants"].columns),
-                "attendance": self.attendance_after,
-            },
-            dest,
-        )
-        write_tables({"users": remaining}, dest)
+    def apply(self, change: Change) -> None:
+        """Writes the merge, the rejected requests, previews and what it leaves to look at.
+
+        The grants and attendance rows of old users are saved with what became
+        of each (``merged_grants``, ``merged_attendance``).
+        """
+        t, pairs = self.t, change.save("user_merge_map", self.map)
+        change.save("rejected_user_merges", self.errors)
+        accounts = change.save("merged_slack_users", t["slack_users"].join(pairs.select(F.col("old_id").alias("user_id")), "user_id", "left_semi"))
+        change.remove("slack_users", accounts)
+        grants = change.save("merged_grants", MU.merged_grants(t["user_grants"], pairs))
+        attendance = change.save("merged_attendance", MU.merged_attendance(t["attendance"], pairs))
+        for name, rows in [("user_grants", grants), ("attendance", attendance)]:
+            change.put(name, rows.where(F.col("action") == MU.MOVE))
+            change.remove(name, rows.where(F.col("action") != MU.MOVE))
+        after = change.tables
+        _, deleted, blocked = MU.retire_users(t["users"], pairs, after["slack_users"], after["user_grants"], after["attendance"])
+        change.save("blocked_user_merges", blocked)
+        change.remove("users", deleted.select(F.col("old_id").alias("id")))
+        change.save("repeated_attendance_keys", MU.attendance_collisions(t["attendance"], pairs))
+        change.save("repeated_grant_keys", MU.grant_collisions(t["user_grants"], pairs))
+        change.save("left_user_references", UserMerge.left_references(pairs, after))
 
 
 class TypeMerge:
-    def __init__(self, tables: TableSet):
+    def __init__(self, tables: TableSet, hold: Hold = materialize):
         self.t = tables
+        self.hold = hold
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -157,8 +178,8 @@ class TypeMerge:
 
     @cached_property
     def map(self) -> DataFrame:
-        # Small (bounded by the requests); materialised once for every use.
-        return materialize(R.event_type_merge_map(self.t["merge_requests"], self.t["event_types"]))
+        # Small (bounded by the requests); kept for every use.
+        return self.hold(R.event_type_merge_map(self.t["merge_requests"], self.t["event_types"]))
 
     def preview(self) -> DataFrame:
         et = self.t["event_types"].select("id", "name", "description")
@@ -174,19 +195,19 @@ class TypeMerge:
 
     @cached_property
     def series_report(self) -> DataFrame:
-        return MT.retag_report(self.t["series"], self.map)
+        return MT.retag_report(self.t["series"], self.map, hold=self.hold)
 
     @cached_property
     def instances_report(self) -> DataFrame:
-        return MT.retag_report(self.t["event_instances"], self.map)
+        return MT.retag_report(self.t["event_instances"], self.map, hold=self.hold)
 
     @cached_property
     def series_after(self) -> DataFrame:
-        return MT.retag_table(self.t["series"], self.map)
+        return MT.retag_table(self.t["series"], self.map, hold=self.hold)
 
     @cached_property
     def instances_after(self) -> DataFrame:
-        return MT.retag_table(self.t["event_instances"], self.map)
+        return MT.retag_table(self.t["event_instances"], self.map, hold=self.hold)
 
     @cached_property
     def retired(self):
@@ -214,21 +235,6 @@ class TypeMerge:
             )
         return parts[0].unionByName(parts[1])
 
-    def merge_report(self) -> DataFrame:
-        remaining, _ = self.retired
-        spark = self.t.spark
-        out = None
-        for name, rep in [("series", self.series_report), ("event_instances", self.instances_report)]:
-            part = rep.agg(
-                F.coalesce(F.sum("dropped"), F.lit(0)).cast("long").alias("dropped"),
-                F.coalesce(F.sum("retagged"), F.lit(0)).cast("long").alias("retagged"),
-            ).select(F.lit(name).alias("table_name"), "dropped", "retagged")
-            out = part if out is None else out.unionByName(part)
-        deleted = (_count(self.t["event_types"]) - _count(remaining)).cast("long")
-        return out.unionByName(
-            spark.range(1).select(F.lit("event_types").alias("table_name"), deleted.alias("dropped"), F.lit(0).cast("long").alias("retagged"))
-        )
-
     def dry_run_rows(self) -> DataFrame:
         remaining, _ = self.retired
         def changed(rep):
@@ -241,15 +247,24 @@ class TypeMerge:
         ]
         return _labelled_counts(self.t.spark, "event_type", parts)
 
-    def write(self, dest: str) -> None:
-        write_tables({"series": self.series_after, "event_instances": self.instances_after}, dest)
-        remaining, _ = self.retired
-        write_tables({"event_types": remaining}, dest)
+    def apply(self, change: Change) -> None:
+        """Writes the merge, with the rejected requests, a preview and the tags left over."""
+        t, pairs = self.t, change.save("event_type_merge_map", self.map)
+        change.save("rejected_event_type_merges", self.errors)
+        change.save("event_type_merge_preview", self.preview())
+        for name in ["series", "event_instances"]:
+            change.put(name, change.save(f"retagged_{name}", MT.retagged_rows(t[name], pairs)))
+        after = change.tables
+        remaining, _ = MT.retire_types(t["event_types"], pairs, after["series"], after["event_instances"])
+        change.remove("event_types", t["event_types"].join(remaining, "id", "left_anti"))
+        left = [MT.rows_with_old_tags(after[name], pairs).select(F.lit(name).alias("table_name"), "rows") for name in ["series", "event_instances"]]
+        change.save("left_event_type_references", left[0].unionByName(left[1]))
 
 
 class OrgMerge:
-    def __init__(self, tables: TableSet):
+    def __init__(self, tables: TableSet, hold: Hold = materialize):
         self.t = tables
+        self.hold = hold
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -257,8 +272,8 @@ class OrgMerge:
 
     @cached_property
     def map(self) -> DataFrame:
-        # Small (bounded by the requests); materialised once for every use.
-        return materialize(R.org_merge_map(self.t["merge_requests"], self.t["orgs"]))
+        # Small (bounded by the requests); kept for every use.
+        return self.hold(R.org_merge_map(self.t["merge_requests"], self.t["orgs"]))
 
     def impact(self) -> DataFrame:
         return MO.impact(self.t["series"], self.t["event_instances"], self.map)
@@ -293,20 +308,6 @@ class OrgMerge:
             )
         return parts[0].unionByName(parts[1])
 
-    def merge_report(self) -> DataFrame:
-        report, _ = self.retired
-        return (
-            self.impact()
-            .join(report, "old_id", "left")
-            .select(
-                F.col("old_id").alias("old_org"),
-                F.col("new_id").alias("new_org"),
-                F.col("instances").alias("instances_moved"),
-                F.col("series").alias("series_moved"),
-                "deleted",
-            )
-        )
-
     def dry_run_rows(self) -> DataFrame:
         report, _ = self.retired
         imp = self.impact().agg(F.sum("instances").alias("i"), F.sum("series").alias("s"))
@@ -317,10 +318,17 @@ class OrgMerge:
         ]
         return _labelled_counts(self.t.spark, "org", parts)
 
-    def write(self, dest: str) -> None:
-        write_tables({"series": self.after["series"], "event_instances": self.after["event_instances"]}, dest)
-        _, orgs = self.retired
-        write_tables({"orgs": orgs}, dest)
+    def apply(self, change: Change) -> None:
+        """Writes the merge, with the rejected requests, its impact and the references that keep an org."""
+        t, pairs = self.t, change.save("org_merge_map", self.map)
+        change.save("rejected_org_merges", self.errors)
+        change.save("org_merge_impact", self.impact())
+        for name in ["series", "event_instances"]:
+            change.put(name, MO.rows_on_new_org(t[name], pairs))
+        after = change.tables
+        report, _ = MO.retire({name: after[name] for name, _ in MO.ORG_REFERENCES}, pairs)
+        report = change.save("left_org_references", report)
+        change.remove("orgs", report.where("deleted").select(F.col("old_id").alias("id")))
 
 
 def _labelled_counts(spark, kind: str, parts) -> DataFrame:

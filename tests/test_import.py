@@ -67,15 +67,6 @@ def test_write_then_backout_restores_tables(spark, data_dir, scratch):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_dry_run_writes_nothing(spark, data_dir, scratch):
-    import os
-
-    t = _tables(spark, data_dir)
-    report = {r.table_name: r.row_count for r in AttendanceImport(t, t["posts"]).dry_run_report().collect()}
-    assert set(report) == {"event_instances", "attendance", "attendance_types"}
-    assert os.listdir(scratch) == []
-
-
 def test_restart_after_interruption_equals_one_run(spark, data_dir, scratch):
     t = _tables(spark, data_dir)
     posts = t["posts"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import merge_types as MT
 from rollcall.operators import merge_users as MU
 from rollcall.operators import requests as R
+from rollcall.jobs.merges import merge_users
 from rollcall.plans.merges import OrgMerge, TypeMerge, UserMerge
 from rollcall.sources.tables import TableSet
 
@@ -139,7 +140,6 @@ def test_chains_resolve_and_cycles_are_null(spark):
 
 def test_user_merge_conserves_rows(spark, data_dir):
     for folder in ["sf0.001", "odd"]:
-        um = UserMerge(TableSet(spark, f"{data_dir}/{folder}"))
-        for r in um.summary().collect():
+        for r in merge_users(spark, f"{data_dir}/{folder}").collect():
             assert r.kept + r.moved + r.dropped == r.rows_before
         assert um.residual().where(F.col("rows") != 0).count() == 0
