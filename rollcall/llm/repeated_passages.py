@@ -5,7 +5,8 @@ so equal stretches meet at equal anchors. The suffixes from anchors that recur
 are sorted by a distributed merge sort: each task writes front-coded sorted
 runs, ranges of them are exchanged and merged by loser trees. Neighbours in the
 sorted order then show which texts repeat. Suffixes that agree only in part
-with a neighbour are sorted once more, stretch by stretch.
+with a neighbour are compared stretch by stretch: at once where all suffixes
+with the same beginning have met, else after the stretches are sorted once more.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ SEED = LENGTH // 2
 PLACES = LENGTH - SEED + 1
 #: Long texts are searched for anchors in parts of this many bytes.
 PART_BITS = 18
-#: Strings that are sorted or merged at once.
-RUN = 100_000
+#: Strings that are sorted or merged at once, some 500 bytes of memory each.
+RUN = 40_000
 #: Strings looked at per range when ranges are laid out. They only balance the work.
 SAMPLE = 40
 
@@ -149,7 +150,9 @@ def _merged(whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """Merges one range of all runs and marks what occurs earlier.
 
     Unless ``whole``, the stretches that a string may share with a neighbour
-    that differs elsewhere are given out as strings of their own.
+    that differs elsewhere are compared as well. Equal ones begin with the same
+    SEED bytes from their anchor on. Where the range may lack some strings with
+    this beginning, or has very many, its stretches are given out as strings.
     """
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +160,26 @@ def _merged(whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         runs = [joined(list(run)) for _, run in groupby(rows, key=lambda r: r["run"])]
         tags = [t.tolist() for *_, t in runs]
         out = _Output(rows[0]["range"])
+        alike: list[tuple[bytes, int, int, int]] = []  # stretches with the same beginning
+        complete = False
+
+        def settle() -> None:
+            """Marks repeats among the stretches held, or gives them out."""
+            if complete:
+                alike.sort()
+                for (text, *early), (other, *late) in zip(alike, alike[1:]):
+                    if text == other and early != late:
+                        out.mark(tuple(late), LENGTH + 1)
+            else:
+                out.strings += [(text + bytes([LENGTH]), *owner, 0) for text, *owner in alike]
+            alike.clear()
 
         def split(key: bytes, owner: list[int], agreed: int) -> None:
-            """Gives out the stretches that end within the bytes agreed on from the anchor."""
+            """Holds the stretches that end within the bytes agreed on from the anchor."""
             doc, twin, first, before = owner
             text = key[-1 - before : -1] + key[: -1 - before]
             for at in range(min(len(text), agreed + before) - LENGTH + 1):
-                out.strings.append((text[at : at + LENGTH] + bytes([LENGTH]), doc, twin, first + at, 0))
+                alike.append((text[at : at + LENGTH], doc, twin, first + at))
 
         key, owner, above = None, None, 255
         for run, at, shared in merge([(k, s) for k, s, _ in runs]):
@@ -176,11 +192,19 @@ def _merged(whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 continue
             if key is not None and not whole:
                 split(key, owner, max(above, shared))
+                if shared < SEED:
+                    settle()
+                    complete = True
+                elif len(alike) > RUN:
+                    complete = False
+                    settle()
             above = shared if key is not None else 255
             key, owner = new, tag
             yield from out.batches(RUN)
         if key is not None and not whole:
             split(key, owner, 255)
+            complete = False
+            settle()
         yield from out.batches()
 
     return merged
