@@ -85,7 +85,7 @@ def _signature_column(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-4, part_rows: int = 2048, part_bytes: int = 8 << 20) -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-4, part_rows: int = 2048, part_bytes: int = 2 << 20) -> DataFrame:
     """Links between ``documents`` (``doc_id``, ``text``, ...) of Jaccard ``threshold`` or more.
 
     Returns per document ``doc_id``, ``class_id`` (the smallest ``doc_id``
