@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import posts as P
+from rollcall.operators.load import BACKOUT_STEPS
 from rollcall.plans.attendance_import import AttendanceImport, backout, resume
 from rollcall.session import new_work_dir
 from rollcall.sources.database import Database
+from rollcall.sources.files import file_of
 from rollcall.sources.tables import TableSet
 
 
@@ -98,12 +100,17 @@ def import_summary(spark: SparkSession, base: str) -> DataFrame:
     return P.import_summary(_staged(spark, base))
 
 
-def import_attendance(spark: SparkSession, base: str) -> DataFrame:
-    """Imports every passing file; returns the new event instances as written."""
+def _imported(spark: SparkSession, base: str) -> Database:
     database = Database(spark, base, new_work_dir(spark, "import"))
     change = database.change()
     AttendanceImport(change.tables, change.tables["posts"]).apply(change)
     change.commit()
+    return database
+
+
+def import_attendance(spark: SparkSession, base: str) -> DataFrame:
+    """Imports every passing file; returns the new event instances as written."""
+    database = _imported(spark, base)
     return database.tables["event_instances"].join(database.report("import_files"), "id").select(
         "source_file", "id", "org_id", "location_id", "series_id", "start_date", "start_time", "name", "description", "backblast", "pax_count"
     )
@@ -141,6 +148,18 @@ def backout_statements(spark: SparkSession, base: str) -> DataFrame:
     return render(_import(spark, base).manifest())
 
 
+def backout_script_files(spark: SparkSession, base: str) -> DataFrame:
+    """Imports every passing file; per file and table, what the undo script saved with it deletes."""
+    path = _imported(spark, base).committed()["reports"]["backout_scripts"]
+    lines = spark.read.text(path).select("value", file_of(F.input_file_name())[1].alias("file")).where(F.col("value").startswith("DELETE"))
+    table = F.regexp_extract("value", r"^DELETE FROM (\w+) WHERE", 1)
+    keys = F.size(F.split(F.regexp_extract("value", r"IN \((.*)\);$", 1), ","))
+    step = F.create_map(*[x for n, name, _ in BACKOUT_STEPS for x in (F.lit(name), F.lit(n))])
+    return lines.groupBy(F.regexp_replace("file", r"\.undo\.sql$", "").alias("source_file"), table.alias("table_name")).agg(
+        F.sum(keys).cast("long").alias("n_keys"), F.count(F.lit(1)).alias("statements")
+    ).select("source_file", step[F.col("table_name")].alias("step"), "table_name", "n_keys", "statements")
+
+
 def backout_attendance_import(spark: SparkSession, base: str) -> DataFrame:
     """Import with a write, then undo it from the saved manifest.
 

@@ -84,3 +84,22 @@ def provision(
         )
     )
     return {"users": user_rows, "slack_users": new_accounts, "outcome": outcome}
+
+
+def link_accounts(slack_users: DataFrame, users: DataFrame) -> DataFrame:
+    """The user for each chat account that has an email but no user; bots stay without.
+
+    That is the user with exactly this email (the lowest id, if several have
+    it), or a new one, which accounts with equal emails share. It is named
+    after the account with the lowest id. Returns ``id`` (the account's),
+    ``email``, ``nickname``, ``user_id`` and ``created``.
+    """
+    lone = slack_users.where(F.col("user_id").isNull() & ~F.col("is_bot") & (F.col("email") != "")).select("id", "email", "user_name")
+    per_email = lone.groupBy("email").agg(F.min(F.struct("id", "user_name")).alias("first"))
+    known = users.where(F.col("email").isNotNull()).groupBy("email").agg(F.min(F.struct("id", "nickname")).alias("user"))
+    matched = per_email.join(known, "email", "left")
+    used = users.agg(F.max("id").alias("id")).unionByName(slack_users.agg(F.max("user_id").alias("id")))
+    created = allocate_ids(matched.where("user is null").select("email", F.col("first.user_name").alias("nickname")), used, ["email"], "user_id")
+    found = matched.where("user is not null").select("email", F.col("user.nickname").alias("nickname"), F.col("user.id").alias("user_id"))
+    targets = found.withColumn("created", F.lit(False)).unionByName(created.withColumn("created", F.lit(True)))
+    return lone.join(targets, "email").select("id", "email", "nickname", "user_id", "created")

@@ -62,15 +62,15 @@ def dense_number(
     )
 
 
-def number_within(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
+def number_within(df: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
     """1-based position of each row inside its ``group``, in ``order``.
 
     Uses the global dense numbering and subtracts each group's first number,
     so one very large group is still spread over many tasks.
     """
-    numbered = dense_number(df, [group, order], "__g")
-    firsts = numbered.groupBy(group).agg(F.min("__g").alias("__first"))
-    return numbered.join(firsts, group).withColumn(name, F.col("__g") - F.col("__first") + 1).drop("__g", "__first")
+    numbered = dense_number(df, [*group, order], "__g")
+    firsts = numbered.groupBy(*group).agg(F.min("__g").alias("__first"))
+    return numbered.join(firsts, list(group)).withColumn(name, F.col("__g") - F.col("__first") + 1).drop("__g", "__first")
 
 
 def allocate_ids(

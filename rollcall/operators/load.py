@@ -9,6 +9,8 @@ for attendance.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,19 +165,21 @@ def backout_manifest(instances: DataFrame, attendance: DataFrame, types: DataFra
     return out
 
 
-def backout_statements(manifest: DataFrame, chunk: int = 1000) -> DataFrame:
+def backout_statements(manifest: DataFrame, chunk: int = 1000, by: Sequence[str] = ()) -> DataFrame:
     """Chunked ``DELETE ... IN (...)`` statements per table, children first.
 
+    With ``by``, each value of these columns gets statements of its own.
+
     Keys ascending are cut into consecutive chunks of at most ``chunk``; the
     chunk number comes from a dense per-table numbering, so each chunk's key
     list is bounded by ``chunk``.
     """
     from rollcall.operators.keys import number_within
 
-    numbered = number_within(manifest, "table_name", "key", "__pos")
+    numbered = number_within(manifest, [*by, "step"], "key", "__pos")
     grouped = (
         numbered.withColumn("chunk", F.floor((F.col("__pos") - 1) / chunk).cast("long"))
-        .groupBy("step", "table_name", "key_column", "chunk")
+        .groupBy(*by, "step", "table_name", "key_column", "chunk")
         .agg(F.count(F.lit(1)).alias("n_keys"), F.sort_array(F.collect_list("key")).alias("__keys"))
     )
     statement = F.format_string(
@@ -184,7 +188,23 @@ def backout_statements(manifest: DataFrame, chunk: int = 1000) -> DataFrame:
         F.col("key_column"),
         F.array_join(F.transform("__keys", lambda k: k.cast("string")), ","),
     )
-    return grouped.select("step", "table_name", "chunk", "n_keys", statement.alias("statement"))
+    return grouped.select(*by, "step", "table_name", "chunk", "n_keys", statement.alias("statement"))
+
+
+def backout_scripts(statements: DataFrame) -> DataFrame:
+    """The lines (``file``, ``step``, ``chunk``, ``value``) of an undo script per source file.
+
+    ``statements`` come from ``backout_statements`` by ``source_file``.
+    Comments at the top name the file and how many keys of each table go.
+    """
+    keys = lambda table: F.coalesce(F.sum(F.when(F.col("table_name") == table, F.col("n_keys"))), F.lit(0)).cast("string")
+    totals = [x for _, table, _ in BACKOUT_STEPS for x in (F.lit(f"\n-- {table}: "), keys(table))]
+    name = F.regexp_replace("source_file", r"\s", " ")
+    heads = statements.groupBy("source_file").agg(F.concat(*totals).alias("totals")).select(
+        "source_file", F.lit(0).alias("step"), F.lit(0).cast("long").alias("chunk"), F.concat(F.lit("-- Undoes the import of "), name, "totals").alias("value")
+    )
+    lines = heads.unionByName(statements.select("source_file", "step", "chunk", F.col("statement").alias("value")))
+    return lines.withColumn("file", F.concat("source_file", F.lit(".undo.sql")))
 
 
 def apply_backout(

@@ -19,7 +19,7 @@ from rollcall.operators import load
 from rollcall.operators.keys import materialize
 from rollcall.operators import posts as P
 from rollcall.plans.commit_log import CommitLog
-from rollcall.sources.files import exists
+from rollcall.sources.files import exists, write_text_files
 from rollcall.sources.database import Change
 from rollcall.sources.tables import TableSet, read_table, table_path, write_tables
 
@@ -150,11 +150,22 @@ class AttendanceImport:
             "attendance": load.stored_attendance(self.attendance),
         }
 
+    def _keys_by_file(self) -> DataFrame:
+        """The manifest's keys with the file whose import created each."""
+        frames = {"attendance_types": self.attendance.where(load.attendance_type().isNotNull()), "attendance": self.attendance, "event_instances": self.instance_groups}
+        out = None
+        for step, table, column in load.BACKOUT_STEPS:
+            part = frames[table].select("source_file", F.lit(step).alias("step"), F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), F.col("id").alias("key"))
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def apply(self, change: Change) -> None:
-        """Writes the new rows, each file's outcome and findings, and the undo manifest."""
+        """Writes the new rows, each file's outcome and findings, the undo manifest and a script per file."""
         for name, rows in self.new_tables().items():
             change.add(name, rows)
         change.save("import_manifest", self.manifest())
+        statements = materialize(load.backout_statements(self._keys_by_file(), by=["source_file"]))
+        write_text_files(load.backout_scripts(statements), change.keep("backout_scripts"), ["step", "chunk"])
         change.save("import_files", self.instance_groups.select("id", "source_file"))
         change.save("rejected_posts_files", self.gates)
         change.save("import_outcome", self.file_outcomes())

@@ -122,6 +122,12 @@ class Change:
         self.held["reports"][name] = path
         return self.database.spark.read.parquet(path)
 
+    def keep(self, name: str) -> str:
+        """A folder for files that are written otherwise and kept with the change."""
+        path = f"{self.folder}/files/{name}"
+        self.held["reports"][name] = path
+        return path
+
     def commit(self) -> None:
         """Makes all steps count at once. Fails if another change was committed meanwhile."""
         database = self.database

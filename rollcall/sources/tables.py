@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.sources.files import file_of
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -56,12 +58,14 @@ class TableSet(Mapping):
         return out
 
 
-def read_csv_rows(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_rows(spark: SparkSession, path: str, multiline: bool = True, with_folder: bool = False) -> DataFrame:
     """Read CSV batches by header name, every cell as text.
 
     Quoted commas, doubled quotes and embedded newlines are allowed; empty
-    cells read as ''. Adds ``source_file`` (the file's name) and ``row_no``,
-    the 1-based record number within that file, header excluded.
+    cells read as ''. Adds ``source_file`` (the file's name as it is on disk)
+    and ``row_no``, the 1-based record number within that file, header
+    excluded. Files of one name in different folders are numbered apart;
+    ``with_folder`` adds the name of the last ``folder`` to tell them.
 
     With ``multiline`` a file cannot be split, so large inputs should arrive
     as many files; input known to hold no embedded newlines can turn it off.
@@ -81,12 +85,26 @@ def read_csv_rows(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     )
     cols = df.columns
     df = df.fillna("", subset=cols)
-    df = df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    df = df.withColumn("_path", F.input_file_name())
     # Position in the file is taken at the scan, before any shuffle: the
     # split's byte offset, then the row's place within its split.
     df = df.withColumn("_scan_pos", F.struct(F.input_file_block_start().alias("b"), F.monotonically_increasing_id().alias("m")))
-    df = number_within(df, "source_file", "_scan_pos", "row_no").drop("_scan_pos")
-    return df.select("source_file", "row_no", *cols)
+    df = number_within(df, ["_path"], "_scan_pos", "row_no")
+    folder, name = file_of(F.col("_path"))
+    return df.select(name.alias("source_file"), "row_no", *cols, *([folder.alias("folder")] if with_folder else []))
+
+
+def read_import_files(spark: SparkSession, folders: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """Import files from several folders: ``folder``, ``source_file``, ``record_no`` and ``columns``.
+
+    Columns are found by the header, which is the same for all files of a
+    folder but may differ between folders; others are left out.
+    """
+    out = None
+    for path in folders:
+        part = read_csv_rows(spark, path, with_folder=True).select("folder", "source_file", F.col("row_no").alias("record_no"), *columns)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def write_csv(df: DataFrame, path: str, order_by: Iterable[str] = ()) -> None:

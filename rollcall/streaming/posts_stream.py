@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import posts as P
 from rollcall.plans import attendance_import as AI
-from rollcall.plans.commit_log import CommitLog, _children
+from rollcall.plans.commit_log import CommitLog
+from rollcall.sources.files import children
 from rollcall.sources.tables import TableSet
 
 
@@ -52,7 +53,7 @@ def _stage(batch: DataFrame, staging: str, epoch_id: int) -> None:
 
 def _touched(spark: SparkSession, staging: str, epoch_id: int) -> DataFrame | None:
     """All staged records of the files that have records in an epoch; None if it has none."""
-    if not any(name.startswith("file_group=") for name in _children(spark, f"{staging}/epoch={epoch_id}")):
+    if not any(name.startswith("file_group=") for name in children(spark, f"{staging}/epoch={epoch_id}")):
         return None
     staged = spark.read.parquet(staging)
     files = staged.where(F.col("epoch") == epoch_id).select("file_group", "source_file").distinct()
@@ -133,7 +134,7 @@ def stream_post_validation(
 
 def current_validation(spark: SparkSession, results: str) -> DataFrame:
     """Per record, the result written by the latest epoch that judged its file."""
-    if not _children(spark, results):
+    if not children(spark, results):
         return spark.createDataFrame([], "source_file string, row_no bigint, status string, reasons array<string>")
     all_results = spark.read.parquet(results)
     latest = all_results.groupBy("source_file").agg(F.max("epoch").alias("epoch"))

@@ -28,13 +28,13 @@ def test_dense_number_independent_of_partitioning(spark):
 def test_struct_order_over_many_tasks(spark):
     n = 600_000
     df = spark.range(n).select(F.lit("f").alias("file"), F.struct((F.col("id") * 7 % n).alias("b"), F.lit(0).alias("m")).alias("pos"))
-    out = K.number_within(df, "file", "pos", "row_no")
+    out = K.number_within(df, ["file"], "pos", "row_no")
     assert out.where(F.col("row_no") != F.col("pos.b") + 1).count() == 0 and out.count() == n
 
 
 def test_number_within_groups(spark):
     df = spark.createDataFrame([("a", 5), ("a", 9), ("b", 1), ("a", 7)], "g string, o long")
-    got = sorted((r.g, r.o, r.pos) for r in K.number_within(df, "g", "o", "pos").collect())
+    got = sorted((r.g, r.o, r.pos) for r in K.number_within(df, ["g"], "o", "pos").collect())
     assert got == [("a", 5, 1), ("a", 7, 2), ("a", 9, 3), ("b", 1, 1)]
 
 
