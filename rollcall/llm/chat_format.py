@@ -1,10 +1,10 @@
 """Chat conversations as training text that parses back to the same turns.
 
-Each turn is written as ``<turn>role<text>text</turn>`` and a newline. Where a
-role or text contains a mark of the template (or an escaped one), the mark gets
-one more backslash after its ``<``, so a bare mark is always the template's own.
-The parser removes one backslash, so every conversation parses back. Everything
-is built-in column expressions.
+Each turn is written as ``<turn>role<text>text</turn>`` and a newline, and parsed
+again. Where that does not give back the role and text, their marks of the
+template get one more backslash after the ``<``, of which the parser removes
+one. The whole conversation is then parsed and compared with its source as well;
+one that differed would stop the job. Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURN, TEXT, END = "<turn>", "<text>", "</turn>\n"
+TURN, TEXT, END_MARK = "<turn>", "<text>", "</turn>"
+END = END_MARK + "\n"
 MARK = r"<(\\*)(/?turn>|text>)"
 ESCAPED_MARK = r"<\\(\\*)(/?turn>|text>)"
 
@@ -31,22 +32,30 @@ def render(turns: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """Array of (role, text) from formatted text, as they were before escaping.
+    """Array of (role, text) from formatted text, with one level of escaping removed.
 
-    The text splits at every turn mark, each piece at its first text mark,
-    and the closing mark is cut from the end. Nothing is searched for twice,
-    so the result is unique for any input.
+    A turn begins at each turn mark. Its role ends at the first mark behind it,
+    and its text at the first one behind that, whichever marks these are. So
+    there is one reading of any input.
     """
-    pieces = F.split(formatted, TURN)
-    pieces = F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0)))
+
+    def first_part(c: Column) -> Column:
+        return F.substring_index(F.substring_index(c, END_MARK, 1), TEXT, 1)
 
     def turn(piece: Column) -> Column:
-        role = F.substring_index(piece, TEXT, 1)
-        start = F.length(role) + len(TEXT) + 1
-        text = piece.substr(start, F.greatest(F.length(piece) - start + 1 - len(END), F.lit(0)))
+        role = first_part(piece)
+        text = first_part(piece.substr(F.length(role) + len(TEXT) + 1, F.length(piece)))
         return F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"))
 
-    return F.transform(pieces, turn)
+    pieces = F.split(formatted, TURN)
+    return F.transform(F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0))), turn)
+
+
+def _safe(turn: Column) -> Column:
+    """The role and text of a turn as they can be written: escaped if they do not parse back as they are."""
+    plain = F.struct(turn["role"].alias("role"), turn["text"].alias("text"))
+    escaped = F.struct(_escape(turn["role"]).alias("role"), _escape(turn["text"]).alias("text"))
+    return F.when(parse(render(F.array(plain))) == F.array(plain), plain).otherwise(escaped)
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     ordered = F.struct(F.col("turn").isNull(), "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
-    turns = F.transform(F.array_sort(F.collect_list(ordered)), lambda t: F.struct(_escape(t["role"]).alias("role"), _escape(t["text"]).alias("text")))
+    given = F.transform(F.array_sort(F.collect_list(ordered)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
 
     def runs(t: Column) -> Column:
         run = lambda n, trained: F.struct(n.cast("long").alias("length"), trained.alias("trained"))
@@ -71,16 +80,33 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
             run(F.lit(len(END)), F.lit(False)),
         )
 
-    return conversations.groupBy("conv_id").agg(turns.alias("turns")).select(
-        "conv_id", render(F.col("turns")).alias("formatted"), F.flatten(F.transform("turns", runs)).alias("loss_mask")
+    turns = conversations.groupBy("conv_id").agg(given.alias("given")).withColumn("turns", F.transform("given", _safe))
+    written = turns.withColumn("formatted", render(F.col("turns")))
+    same = parse(F.col("formatted")) == F.col("given")
+    return written.select(
+        "conv_id",
+        F.when(same, F.col("formatted")).otherwise(F.raise_error(F.lit("a conversation does not parse back"))).alias("formatted"),
+        F.flatten(F.transform("turns", runs)).alias("loss_mask"),
     )
 
 
+def trained_texts(formatted: Column, loss_mask: Column) -> Column:
+    """The pieces of formatted text under the mask, unescaped."""
+    start = F.struct(F.lit(1).cast("long").alias("at"), F.array().cast("array<string>").alias("texts"))
+
+    def step(held: Column, run: Column) -> Column:
+        piece = F.array(_unescape(formatted.substr(held["at"].cast("int"), run["length"].cast("int"))))
+        texts = F.when(run["trained"], F.concat(held["texts"], piece)).otherwise(held["texts"])
+        return F.struct((held["at"] + run["length"]).alias("at"), texts.alias("texts"))
+
+    return F.aggregate(loss_mask, start, step, lambda held: held["texts"])
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and digests of each conversation, read back from its formatted text."""
-    read = formatted.select("conv_id", "formatted", parse(F.col("formatted")).alias("turns"))
+    """Counts and digests of each conversation, read back from its formatted text and loss mask."""
+    read = formatted.select("conv_id", "formatted", parse(F.col("formatted")).alias("turns"), trained_texts(F.col("formatted"), F.col("loss_mask")).alias("trained"))
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    trained = F.array_join("trained", "")
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

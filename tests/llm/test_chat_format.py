@@ -59,5 +59,13 @@ def test_a_lone_end_mark_is_escaped(spark):
     assert [t.text for t in out.turns] == [text, text]
 
 
+def test_loss_figures_come_from_the_mask(spark):
+    out = format_conversations(spark.createDataFrame([(*r, 7) for r in ROWS], SCHEMA))
+    wrong = out.withColumn("loss_mask", F.transform("loss_mask", lambda run: F.struct(run["length"].alias("length"), (~run["trained"]).alias("trained"))))
+    right = {r.conv_id: r for r in conversation_digests(out).collect()}
+    for r in conversation_digests(wrong).collect():
+        assert r.turns_sha256 == right[r.conv_id].turns_sha256 and r.loss_sha256 != right[r.conv_id].loss_sha256
+
+
 def test_empty_table(spark):
     assert conversation_digests(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
