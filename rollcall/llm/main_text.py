@@ -10,15 +10,17 @@ are left out from the start; those only named so, unless the article is in them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 SENTENCE = re.compile(r"""[.!?…。！？]["'»”’)]*(?:\s|\Z)""")
 
@@ -26,7 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Their content is no markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var".split())
-LEFT_OUT = frozenset("head nav footer aside form noscript template select button dialog menu svg canvas object audio video".split())
+LEFT_OUT = frozenset("head nav footer aside noscript template select button dialog menu svg canvas object audio video".split())
 #: Words in a class, id or role by which page builders name what is no article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices popup modal overlay "
@@ -50,6 +52,20 @@ PARAGRAPHS = frozenset("p pre h1 h2 h3 h4 h5 h6 li dt dd blockquote figcaption c
 #: A start tag of the key ends open elements of the value, up to the next container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div article section main body td th".split())
+#: Only these matter to a start tag that may end others.
+STOPS = frozenset({"p"}.union(SCOPES, *ENDS.values()))
+#: So many elements around a text get points for it; further out they would hardly count.
+REACH = 30
+
+
+class Open(NamedTuple):
+    """An open element: its block element, whether its text is left out, and what is around it."""
+
+    tag: str
+    node: int
+    out: bool
+    in_article: bool
+    stop: int  # the place of the innermost element that a start tag may have to end, or that keeps it from more
 
 
 class Page:
@@ -58,8 +74,8 @@ class Page:
     def __init__(self, html: str):
         self.parent, self.tag, self.marked = [-1], ["body"], [0]
         self.blocks: list[tuple[int, str, int]] = []
-        # Open elements: tag, block element, and whether its text is left out.
-        self.open: list[tuple[str, int, bool]] = [("body", 0, False)]
+        self.open = [Open("body", 0, False, False, 0)]
+        self.count = Counter(["body"])
         self.held: list[str] = []
         self.links = self.link_chars = 0
         at = 0
@@ -95,38 +111,45 @@ class Page:
             return
         if name in ("html", "body"):
             return
-        _, node, out = self.open[-1]
         if name not in INLINE:
             self.flush()
             self.close_implied(name)
-            _, node, out = self.open[-1]
+        _, node, out, in_article, stop = self.open[-1]
+        if name not in INLINE:
             self.parent.append(node)
             self.tag.append(name)
             self.marked.append(0)
             node = len(self.tag) - 1
         elif name == "a":
             self.links += 1
-        in_article = any(tag in ARTICLES for tag, *_ in self.open)
         out = out or name in LEFT_OUT or name == "header" and not in_article
-        if attributes and not out:
-            mark = marked(name, attributes, in_article)
-            out = bool(HIDDEN.search(attributes)) or name in INLINE and mark > HINT
+        if (attributes or name == "form") and not out:
+            given = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(attributes)}
+            # Some sites put the whole page into a form.
+            mark = max(marked(name, given, in_article), PLACE if name == "form" else 0)
+            hidden = "hidden" in given or given.get("aria-hidden", "").lower() == "true" or NO_DISPLAY.search(given.get("style", ""))
+            out = bool(hidden) or name in INLINE and mark > HINT
             if name not in INLINE:
                 self.marked[node] = mark
-        self.open.append((name, node, out))
+        self.count[name] += 1
+        self.open.append(Open(name, node, out, in_article or name in ARTICLES, len(self.open) if name in STOPS else stop))
 
     def close_implied(self, name: str) -> None:
         """Ends a paragraph, or list item or cell, that the new element cannot stand in."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth][0]
+        depth = self.open[-1].stop
+        while depth > 0:
+            tag = self.open[depth].tag
             if tag == "p" or tag in ENDS.get(name, ()):
                 self.cut(depth)
                 if tag != "p":
                     return
-            elif tag in SCOPES and tag not in ENDS.get(name, ()):
+            elif tag in SCOPES:
                 return
+            depth = self.open[depth - 1].stop
 
     def end(self, name: str) -> None:
+        if not self.count[name]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == name:
                 if name not in INLINE:
@@ -137,7 +160,9 @@ class Page:
                 return
 
     def cut(self, depth: int) -> None:
-        self.links -= sum(tag == "a" for tag, *_ in self.open[depth:])
+        ended = Counter(element.tag for element in self.open[depth:])
+        self.count -= ended
+        self.links -= ended["a"]
         del self.open[depth:]
 
     def sizes(self) -> tuple[list[int], list[int]]:
@@ -189,14 +214,14 @@ class Page:
         self.blocks = [block for block in self.blocks if not out[block[0]]]
 
 
-def marked(name: str, attributes: str, in_article: bool) -> int:
+def marked(name: str, attributes: dict[str, str], in_article: bool) -> int:
     """How surely the class, id and role of an element mark it as no article; 0 if not at all."""
     marks = MARKS if in_article else MARKS | HEADER_MARKS
     if name in ARTICLES:
         marks = frozenset({"comment", "comments", "reply", "related", "ad", "sponsored", "promo"})
     mark = 0
-    for key, *values in NAMES.findall(attributes):
-        for value in "".join(values).lower().split():
+    for key in ("class", "id", "role"):
+        for value in attributes.get(key, "").lower().split():
             words = re.findall("[a-z]+", value)
             if marks.isdisjoint(words):
                 continue
@@ -207,7 +232,7 @@ def marked(name: str, attributes: str, in_article: bool) -> int:
             if last not in marks or words[0] in ABOUT or last in HEADER_MARKS and not OWN_HEADERS.isdisjoint(words):
                 continue
             # The ids of headings and sections are often made from a heading's text.
-            if key.lower() == "id" and (name in HEADINGS or in_article and last in LAYOUT):
+            if key == "id" and (name in HEADINGS or in_article and last in LAYOUT):
                 continue
             mark = max(mark, PLACE if last in LAYOUT else OTHER)
     return mark
@@ -225,7 +250,7 @@ def main_text(html: str) -> str:
         share, at = 1, node
         if (page.tag[node] in PARAGRAPHS or node not in parents) and node:
             at = page.parent[node]
-        while at >= 0:
+        while at >= 0 and share <= REACH:
             points[at] += value / share
             share, at = share + 1, page.parent[at]
     if not page.blocks:
@@ -242,29 +267,33 @@ def main_text(html: str) -> str:
     # What stands around the article stands around its outermost wrapper.
     while not declared and page.parent[best] > 0 and chars[page.parent[best]] == chars[best]:
         best = page.parent[best]
-    prose = [False] * n
+    prose, titled = [False] * n, [tag == "h1" for tag in page.tag]
     for node, text, _ in page.blocks:
         prose[node] = prose[node] or page.tag[node] in PARAGRAPHS or bool(SENTENCE.search(text))
     for node in range(n - 1, 0, -1):
         prose[page.parent[node]] |= prose[node]
+        titled[page.parent[node]] |= titled[node]
+    # A headline in front of a declared article belongs to it, with what is between them.
+    before = [node for node in range(1, best) if page.parent[node] == page.parent[best]] if declared and not titled[best] else []
+    headline = next((node for node in reversed(before) if titled[node]), best)
 
     def belongs(node: int) -> bool:
         if node == best:
             return True
-        if page.parent[node] != page.parent[best] or declared and page.tag[node] != page.tag[best]:
+        if page.parent[node] != page.parent[best]:
+            return False
+        if headline <= node < best:
+            return density[node] < 0.25
+        if declared and page.tag[node] != page.tag[best]:
             return False
         if page.tag[node] in PARAGRAPHS:
             return density[node] < 0.25
         return density[node] < 0.25 and (points[node] >= 0.2 * points[best] if declared else prose[node])
 
-    kept = []
-    for node, text, _ in page.blocks:
-        at = node
-        while at >= 0 and not belongs(at):
-            at = page.parent[at]
-        if at >= 0:
-            kept.append(text)
-    return " ".join(kept)
+    kept = [belongs(0)]
+    for node in range(1, n):
+        kept.append(kept[page.parent[node]] or belongs(node))
+    return " ".join([text for node, text, _ in page.blocks if kept[node]])
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from rollcall.llm.main_text import extract, main_text
@@ -53,6 +55,28 @@ def test_headline_and_last_section_stay_however_long_the_article(n, wrap):
     assert main_text(html) == " ".join(["Heading", *[PARTS.strip()] * n, "End", SHORT, SHORT])
 
 
+@pytest.mark.parametrize("article", ARTICLES)
+def test_a_form_around_the_page_does_not_drop_it(article):
+    html = f'<body><form action="/page.aspx">{BEFORE}{article.format(p=PARTS, s=SHORT)}{AFTER.replace("<form>", "<div hidden>").replace("</form>", "</div>")}</form></body>'
+    assert main_text(html) == f"Heading & more {PARTS.strip()} {SHORT}"
+
+
+def test_hidden_is_an_attribute_of_its_own():
+    assert main_text(f'<article data-title="The hidden cost" data-id="ad"><p>{PARTS}</p><p hidden>No</p><p style="display: none">No</p><p aria-hidden=true>No</p></article>') == PARTS.strip()
+
+
+def test_headline_and_lead_before_the_article_stay():
+    page = f'<div><p>Sign in to read more.</p><h1>Heading</h1><p>{SHORT}</p><article>{f"<p>{PARTS}</p>" * 5}</article><p>More from us.</p></div>'
+    assert main_text(page) == " ".join(["Heading", SHORT, *[PARTS.strip()] * 5])
+
+
+@pytest.mark.parametrize("tag", ["<b>", "<div>", "<h2>", "<li>", "<ul><li>", "<p><i>", "<b>x</i>", "<section>x</div>"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.process_time()
+    assert main_text(f"<p>{PARTS}</p>{tag * 20_000}").startswith(PARTS.strip()[:20])
+    assert time.process_time() - start < 1.5
+
+
 def test_odd_pages():
     assert main_text("") == "" and main_text("<nav>a</nav>") == ""
     assert main_text("just  text &lt;b&gt;") == "just text <b>"
