@@ -22,6 +22,8 @@ from rollcall.llm.pairs import components, expand, linked_classes, meetings, pai
 from rollcall.llm.words import windows, words
 
 VALUES, BAND, STEP = 64, 4, 8
+#: Texts whose words are laid out at once.
+ROWS = 512
 FACTORS = np.random.default_rng(11).integers(0, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -101,8 +103,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), 1024):
-                piece = batch.slice(a, 1024)
+            for a in range(0, len(batch), ROWS):
+                piece = batch.slice(a, ROWS)
                 hashes, _, _, counts = words([t or b"" for t in piece["text"].cast(pa.binary()).to_pylist()])
                 known = digests(hashes, counts)
                 rows = iter(signatures(*shingles(hashes, counts, shingle_words)))
@@ -132,7 +134,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
     compared = meetings(members.join(bodies, "doc_id"), "component", "words", F.coalesce(F.octet_length("text"), F.lit(0)) + 1000, part_bytes)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in whole_groups(batches, ["component", "low", "high"], 512):
+        for batch, starts in whole_groups(batches, ["component", "low", "high"], ROWS // 4):
             batch, starts = own_texts(batch, starts)
             signature, copies = _signature_column(batch), batch["copies"].to_numpy()
             hashes, _, _, counts = words(batch["text"].cast(pa.binary()).to_pylist())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.words import pieces
 
 WIDTH, STRIDE, EMBED, FILTERS = 12, 4, 8, 32
-PIECE_BYTES = 1 << 16
+PIECE_BYTES, ROWS = 1 << 16, 512
 
 
 #: How many bytes back a chunk is compared with the text before it; texts lie
@@ -157,8 +157,11 @@ def with_scores(documents: DataFrame, model: ByteNet) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch["doc"].field("text").cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(model.score(texts))], ["doc", "score"])
+            # A few rows at a time: with long texts, a batch takes much memory.
+            for a in range(0, len(batch), ROWS):
+                doc = batch["doc"].slice(a, ROWS)
+                texts = [t or b"" for t in doc.field("text").cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays([doc, pa.array(model.score(texts))], ["doc", "score"])
 
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("doc"))
     return rows.mapInArrow(score, rows.withColumn("score", F.lit(0.0)).schema)
