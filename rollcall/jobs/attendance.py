@@ -95,6 +95,12 @@ def quarantine_bad_posts(spark: SparkSession, base: str) -> DataFrame:
     return P.quarantine(P.staged_records(t["posts"]), *_parents(t))
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined records per posts file and reason."""
+    reasons = quarantine_bad_posts(spark, base).select("source_file", F.explode("reasons").alias("reason"))
+    return reasons.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
 def import_summary(spark: SparkSession, base: str) -> DataFrame:
     """Nine figures per posts file, gates ignored."""
     return P.import_summary(_staged(spark, base))

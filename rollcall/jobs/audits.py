@@ -5,7 +5,7 @@ Each function takes a SparkSession and the folder holding the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators import audits as A
@@ -51,3 +51,18 @@ def approx_distinct_pax_by_org_month(spark: SparkSession, base: str) -> DataFram
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).cast("long").alias("distinct_pax"),
         F.count(F.lit(1)).alias("attendance_rows"),
     )
+
+
+def participant_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many newcomers of each home region and month still attend in the months after."""
+    t = TableSet(spark, base)
+    months = t["event_instances"].select(F.col("id").alias("event_instance_id"), F.trunc("start_date", "month").alias("month"))
+    attended = t["attendance"].where(~F.col("is_planned")).select("event_instance_id", "user_id").join(months, "event_instance_id").select("user_id", "month").distinct()
+    first = attended.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    regions = t["users"].select(F.col("id").alias("user_id"), "home_region_id")
+    active = attended.join(first.join(regions, "user_id", "left"), "user_id").groupBy(
+        "home_region_id", "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    ).agg(F.count(F.lit(1)).alias("participants"))
+    # One row per region and month: each cohort's size is its count in month 0.
+    cohort = Window.partitionBy("home_region_id", "cohort_month")
+    return active.withColumn("cohort_size", F.max(F.when(F.col("months_later") == 0, F.col("participants"))).over(cohort))
