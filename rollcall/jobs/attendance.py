@@ -7,11 +7,13 @@ keep the new ones under the checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import posts as P
+from rollcall.operators.history import visits
 from rollcall.operators.load import BACKOUT_STEPS
+from rollcall.operators.recorded import already_recorded
 from rollcall.plans.attendance_import import AttendanceImport, backout, resume
 from rollcall.session import new_work_dir
 from rollcall.sources.database import Database
@@ -199,3 +201,30 @@ def restart_attendance_import(spark: SparkSession, base: str) -> DataFrame:
     t = TableSet(spark, base)
     state = new_work_dir(spark, "attendance-import")
     return resume(t, t["posts"], state).drop("attempt")
+
+
+IMPORT_TABLES = ["posts", "sheet_posts"]
+
+
+def _all_files(t: TableSet) -> DataFrame:
+    """The records of both tables of import files; a file's name begins with its table's."""
+    named = [t[name].withColumn("source_file", F.concat(F.lit(f"{name}/"), "source_file")) for name in IMPORT_TABLES]
+    return named[0].unionByName(named[1])
+
+
+def _table_and_file() -> list[Column]:
+    return [F.substring_index("source_file", "/", 1).alias("table_name"), F.expr("substring(source_file, locate('/', source_file) + 1)").alias("source_file")]
+
+
+def import_attendance_key_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """People whom the import would put on one workout twice although their file passes every check."""
+    t = TableSet(spark, base)
+    found = AttendanceImport(t, _all_files(t)).attendance_key_collisions()
+    return found.select(*_table_and_file(), F.col("row_nos")[0].alias("first_row_no"), "event_instance_id", "user_id", "is_planned", "n", "row_nos")
+
+
+def already_recorded_workouts(spark: SparkSession, base: str) -> DataFrame:
+    """Workouts in the import files that the database seems to hold already."""
+    t = TableSet(spark, base)
+    found = already_recorded(P.staged_records(_all_files(t)), visits(t["attendance"], t["event_instances"]))
+    return found.select(*_table_and_file(), *found.columns[1:])

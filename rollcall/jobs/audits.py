@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators import audits as A
+from rollcall.operators import history as H
 from rollcall.sources.tables import TableSet
 
 # Size of the distinct-count sketch: 2^14 registers, a relative standard
@@ -66,3 +67,18 @@ def participant_retention(spark: SparkSession, base: str) -> DataFrame:
     # One row per region and month: each cohort's size is its count in month 0.
     cohort = Window.partitionBy("home_region_id", "cohort_month")
     return active.withColumn("cohort_size", F.max(F.when(F.col("months_later") == 0, F.col("participants"))).over(cohort))
+
+
+def _visits(t: TableSet) -> DataFrame:
+    return H.visits(t["attendance"], t["event_instances"])
+
+
+def participant_records(spark: SparkSession, base: str) -> DataFrame:
+    """Each participant's history: dates, totals, sites and the longest run of weeks."""
+    return H.participant_records(_visits(TableSet(spark, base)))
+
+
+def org_month_report(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly workouts, attendance, participants, newcomers and leaders of each site, region and nation."""
+    t = TableSet(spark, base)
+    return H.org_month_report(t["event_instances"], _visits(t), H.orgs_above(t["orgs"]))

@@ -30,3 +30,8 @@ def merge_repeated_instances(spark: SparkSession, base: str) -> DataFrame:
 def link_chat_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Gives every chat account without a user its user; a row per account linked."""
     return _repaired(spark, base, repairs.link_chat_accounts)
+
+
+def repair_home_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Gives users without a valid home region the one they attended most; a row per such user."""
+    return _repaired(spark, base, repairs.repair_home_regions)

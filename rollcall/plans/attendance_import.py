@@ -127,15 +127,14 @@ class AttendanceImport:
         return totals.select(rows.alias("r")).select("r.*")
 
     def attendance_key_collisions(self) -> DataFrame:
-        """New attendance keys (instance, user, flag) that would repeat.
+        """New attendance keys (instance, user, flag) that would repeat, with their records.
 
         Records naming one person under names that differ only by outer
         white space pass the duplicate gate (raw names differ) but share a
         workout key, so they would give one person two rows on one workout.
         """
-        from rollcall.operators.audits import key_collisions
-
-        return key_collisions(self.attendance, ["event_instance_id", "user_id", "is_planned"])
+        keys = self.attendance.groupBy("source_file", "event_instance_id", "user_id", "is_planned")
+        return keys.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("row_no")).alias("row_nos")).where("n > 1")
 
     def file_outcomes(self) -> DataFrame:
         """Per distinct file: 'loaded' with the rows it adds, or 'rejected'."""

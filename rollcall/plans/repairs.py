@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.accounts import link_accounts
+from rollcall.operators.history import home_regions, visits
 from rollcall.operators.repeated_instances import moving_attendance, repeated_instances
 from rollcall.sources.database import Change
 
@@ -42,3 +43,12 @@ def link_chat_accounts(change: Change) -> DataFrame:
     linked = t["slack_users"].drop("user_id").join(links.select("id", "user_id"), "id")
     change.put("slack_users", linked)
     return links
+
+
+def repair_home_regions(change: Change) -> DataFrame:
+    """Gives users without a valid home region the one they attended most; returns a row for each."""
+    t = change.tables
+    found = change.save("home_regions", home_regions(t["users"], t["orgs"], visits(t["attendance"], t["event_instances"])))
+    new = found.where("workouts > 0").select("id", F.col("home_region_id").alias("_region"))
+    change.put("users", t["users"].join(new, "id").withColumn("home_region_id", F.col("_region")))
+    return found
