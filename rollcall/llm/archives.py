@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 RECORD = "name string, offset long, target_uri string, ip string, date string, http binary, payload binary, payload_bytes long, payload_digest string"
 READ = "record_id string, record_type string, target_uri string, date string, http string, payload_bytes long, payload_digest string, refers_to string"
 RECORD_END = "\r\n\r\n"
-#: Records in one WARC file at most, so that a file fits a task's memory.
-RECORDS_PER_FILE = 10_000
+#: Records in one WARC file at most. Files are read record by record, but each
+#: is handed to its task whole, compressed as it is.
+RECORDS_PER_FILE = 2_000
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -108,9 +111,11 @@ def _urn(c: Column) -> Column:
 
 
 def _iso(c: Column) -> Column:
-    """``YYYYMMDDhhmmss`` (shorter ones end early) as an ISO timestamp."""
-    full = F.concat(F.regexp_replace(c, r"\D", ""), F.substring(F.lit("00000101000000"), F.length(F.regexp_replace(c, r"\D", "")) + 1, F.lit(14)))
-    return F.regexp_replace(full, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d).*", "$1-$2-$3T$4:$5:$6Z")
+    """``YYYYMMDDhhmmss`` (shorter ones end early) as an ISO timestamp; further digits are parts of a second."""
+    digits = F.regexp_replace(c, r"\D", "")
+    full = F.concat(digits, F.substring(F.lit("00000101000000"), F.length(digits) + 1, F.lit(14)))
+    whole = F.regexp_replace(F.substring(full, 1, 14), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6")
+    return F.concat(whole, F.when(F.length(full) > 14, F.concat(F.lit("."), F.substring(full, 15, 9))).otherwise(F.lit("")), F.lit("Z"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -148,15 +153,16 @@ def write_warc(records: DataFrame, path: str) -> None:
     records.select(whole).write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def warc_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields by lower-case name and block of each record, by declared length."""
-    at = 0
-    while (start := content.find(b"WARC/1.", at)) >= 0:
-        end = content.index(b"\r\n\r\n", start)
-        lines = content[start:end].decode("utf-8", "replace").split("\r\n")[1:]
-        head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        at = end + 4 + int(head["content-length"])
-        yield head, content[end + 4 : at]
+    while line := archive.readline():
+        if not line.startswith(b"WARC/1."):
+            continue
+        head = {}
+        while field := archive.readline().strip():
+            name, _, value = field.decode("utf-8", "replace").partition(":")
+            head[name.strip().lower()] = value.strip()
+        yield head, archive.read(int(head["content-length"]))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -172,7 +178,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for head, block in warc_records(gzip.decompress(content.as_py())):
+                for head, block in warc_records(io.BufferedReader(gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer())), 1 << 16)):
                     http, payload = split_http(block)
                     if head["warc-type"] == "revisit":
                         size, digest = int(head["x-payload-length"]), head["warc-payload-digest"].removeprefix("sha256:")

@@ -115,14 +115,19 @@ def _times(block: Column, most: int, seed: int) -> Column:
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """The mix as documents: a row for each time that some of a document is taken.
 
-    Has the columns of ``documents``. A text that is not taken whole keeps the
-    white space between the words that are.
+    Has the columns of ``documents``, whatever their names. A text that is not
+    taken whole keeps the white space between the words that are; texts without
+    words are never taken. Rows with the same or no ``doc_id`` are documents of
+    their own; those alike in source and length too are taken alike.
     """
-    taken = mix(documents, **settings).where("taken > 0").select(F.col("doc_id").alias("_taken_id"), F.col("size").alias("_size"), F.col("parts").alias("_parts"))
-    rows = documents.join(taken.dropDuplicates(["_taken_id"]), F.col("doc_id") == F.col("_taken_id"))
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("_parts", lambda p: p["times"])))))
-    rows = rows.withColumn("_parts", F.filter("_parts", lambda p: p["times"] >= F.col("_copy")))
-    kept = F.aggregate("_parts", F.lit(0).cast("long"), lambda n, p: n + p["end_word"] - p["first_word"])
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    some = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), (p["end_word"] - p["first_word"]).cast("int")))), "")
-    return rows.withColumn("text", F.when(kept == F.col("_size"), F.col("text")).otherwise(some)).select(*(F.col(f"`{c}`") for c in documents.columns))
+    taken = mix(documents, **settings).where("taken > 0").groupBy("doc_id", "source", "size").agg(F.min("parts").alias("parts"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    held = documents.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.col("source").alias("_source"), size.alias("_size"))
+    rows = held.join(taken, F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_source").eqNullSafe(F.col("source")) & (F.col("_size") == F.col("size")))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("parts", lambda p: p["times"])))))
+    rows = rows.withColumn("parts", F.filter("parts", lambda p: p["times"] >= F.col("copy")))
+    kept = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["end_word"] - p["first_word"])
+    words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), (p["end_word"] - p["first_word"]).cast("int")))), "")
+    text = F.when(kept == F.col("size"), F.col("doc.text")).otherwise(some)
+    return rows.select(*((text if c == "text" else F.col("doc").getField(c)).alias(c) for c in documents.columns))

@@ -95,7 +95,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
     linked with). Words are runs of letters and digits, A to Z as a to z. A text
     of fewer than ``shingle_words`` words is one shingle; texts without words,
     empty or null, have no links. Rows with the same ``doc_id`` count as
-    documents of their own with that number. Other columns are not read.
+    documents of their own with that number; rows without one are compared with
+    nothing and have no class. Other columns are not read.
 
     Within the job a text goes by the digest of its words.
     """
@@ -111,7 +112,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
                 signed = [next(rows).tobytes() if d else None for d in known]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(known, pa.binary()), pa.array(signed, pa.binary())], ["doc_id", "words", "signature"])
 
-    signed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, "doc_id long, words binary, signature binary").checkpoint()
+    signed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, "doc_id long, words binary, signature binary").withColumn("words", F.when(F.col("doc_id").isNotNull(), F.col("words"))).checkpoint()
     texts = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc_id", "signature")).alias("first"), F.count(F.lit(1)).alias("copies"))
     texts = texts.select("words", "first.*", "copies").checkpoint()
 
@@ -197,6 +198,9 @@ class Sets:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents, of each group of near copies only the one with the smallest ``doc_id``."""
-    kept = near_duplicates(documents).where("doc_id = class_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """The documents, of each group of near copies only the one with the smallest ``doc_id``.
+
+    Documents without a ``doc_id`` all stay.
+    """
+    repeats = near_duplicates(documents).groupBy(F.col("doc_id").alias("_repeat")).agg(F.bool_or(F.col("doc_id") == F.col("class_id")).alias("kept")).where("not kept")
+    return documents.join(repeats.select("_repeat"), F.col("doc_id") == F.col("_repeat"), "left_anti")

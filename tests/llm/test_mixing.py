@@ -56,3 +56,11 @@ def test_taken_words(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []
+
+
+def test_repeated_and_missing_ids_and_clashing_names(spark):
+    rows = [(1, "a", "one two three", 5, 6), (1, "a", "four", 5, 6), (None, "a", "five six", 5, 6), (None, None, "seven eight nine ten", 5, 6), (2, "a", None, 5, 6)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, parts int, `size.x` int")
+    out = mixed_documents(df, share=2.0, block_words=1)
+    assert out.columns == df.columns
+    assert sorted(r.text for r in out.collect()) == sorted(t for _, _, t, *_ in rows if t for _ in range(2))

@@ -64,3 +64,11 @@ def test_components_of_chains_and_hubs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_documents_without_an_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text), (None, text), (3, text), (4, text + " more"), (5, "another text")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(df).select("doc_id", "class_id", "n_links").collect()} == {(None, None, 0), (3, 3, 1), (4, 3, 1), (5, 5, 0)}
+    assert sorted(r.doc_id or 0 for r in without_near_duplicates(df).collect()) == [0, 0, 3, 5]
