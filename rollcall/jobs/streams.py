@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import new_work_dir
-from rollcall.sources.tables import TableSet
+from rollcall.sources.files import is_folder
+from rollcall.sources.tables import TableSet, table_path
 from rollcall.streaming import posts_stream as S
 
 POSTS_GLOB = "posts.parquet"
 
 
+def _posts(spark: SparkSession, base: str) -> dict[str, str]:
+    """Where the files of the posts table arrive: its own folder, or ``base`` if it is a single file."""
+    path = table_path(base, "posts")
+    return {"posts_dir": path} if is_folder(spark, path) else {"posts_dir": base, "glob": POSTS_GLOB}
+
+
 def stream_attendance_import(spark: SparkSession, base: str) -> DataFrame:
     """Import posts files as they arrive, each file all or nothing."""
     state = new_work_dir(spark, "stream-import")
-    return S.stream_attendance_import(TableSet(spark, base), base, state, glob=POSTS_GLOB)
+    return S.stream_attendance_import(TableSet(spark, base), state=state, **_posts(spark, base))
 
 
 def stream_post_validation(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from rollcall.jobs import attendance, streams
 from rollcall.operators import posts as P
 from rollcall.plans.attendance_import import AttendanceImport, current_tables
 from rollcall.sources.tables import TableSet
@@ -52,3 +53,17 @@ def test_files_that_arrive_in_parts_end_as_in_one_run(spark, data_dir, scratch):
         return new.join(events, "event_instance_id").select("user_id", "attendance_type_ids", "org_id", "start_date", "start_time", "name", "pax_count")
 
     assert people(once).exceptAll(people(parts)).count() == 0 and people(parts).exceptAll(people(once)).count() == 0
+
+
+def _with_posts_in_parts(spark, data_dir, scratch) -> str:
+    """The smallest tables, each as a folder of part files."""
+    t = TableSet(spark, f"{data_dir}/sf0.001")
+    for name in ("orgs", "locations", "series", "users", "event_instances", "attendance", "posts"):
+        t[name].repartition(2).write.parquet(f"{scratch}/tables/{name}.parquet")
+    return f"{scratch}/tables"
+
+
+def test_posts_table_of_several_files_is_imported(spark, data_dir, scratch):
+    base = _with_posts_in_parts(spark, data_dir, scratch)
+    got, want = streams.stream_attendance_import(spark, base), attendance.restart_attendance_import(spark, base)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
