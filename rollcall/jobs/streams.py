@@ -34,4 +34,4 @@ def stream_attendance_import(spark: SparkSession, base: str) -> DataFrame:
 def stream_post_validation(spark: SparkSession, base: str) -> DataFrame:
     """Keep clean and quarantined posts records current as files arrive."""
     state = new_work_dir(spark, "stream-validation")
-    return S.stream_post_validation(TableSet(spark, base), base, state, glob=POSTS_GLOB)
+    return S.stream_post_validation(TableSet(spark, base), state=state, **_posts(spark, base))

@@ -67,3 +67,9 @@ def test_posts_table_of_several_files_is_imported(spark, data_dir, scratch):
     base = _with_posts_in_parts(spark, data_dir, scratch)
     got, want = streams.stream_attendance_import(spark, base), attendance.restart_attendance_import(spark, base)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_posts_table_of_several_files_is_validated(spark, data_dir, scratch):
+    base = _with_posts_in_parts(spark, data_dir, scratch)
+    got, want = streams.stream_post_validation(spark, base), attendance.quarantine_bad_posts(spark, base)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
