@@ -56,6 +56,11 @@ CO_LEADER_TYPE = "Co-Q"
 ATTENDANCE_TYPE_IDS = {LEADER_TYPE: 2, CO_LEADER_TYPE: 3}
 
 
+def _cells(posts: DataFrame) -> DataFrame:
+    """The records as delivered, data cells as text with NULL read as ''."""
+    return posts.select(*RECORD, "received_at", *[text(c).alias(c) for c in DATA_COLUMNS])
+
+
 def staged_records(posts: DataFrame) -> DataFrame:
     """One row per distinct record; data cells as text with NULL read as ''.
 
@@ -63,15 +68,12 @@ def staged_records(posts: DataFrame) -> DataFrame:
     ``distinct`` removes it. That is a hash aggregate combined map-side:
     however many copies one record has, they collapse before the shuffle.
     """
-    cols = [F.col(c) for c in RECORD] + [F.col("received_at")]
-    cols += [text(c).alias(c) for c in DATA_COLUMNS]
-    return posts.select(*cols).distinct()
+    return _cells(posts).distinct()
 
 
 def stage_posts(posts: DataFrame) -> DataFrame:
     """Distinct records with ``seq``, a dense 1-based number in file order."""
-    staged = staged_records(posts)
-    numbered = dense_number(staged, ["source_file", "row_no"], "seq")
+    numbered = dense_number(_cells(posts), RECORD, "seq", distinct=True)
     return numbered.select("seq", *RECORD, "received_at", *DATA_COLUMNS)
 
 
