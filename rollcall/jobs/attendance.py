@@ -88,13 +88,13 @@ def post_malformed_values(spark: SparkSession, base: str) -> DataFrame:
 def post_batch_gates(spark: SparkSession, base: str) -> DataFrame:
     """Per failing file, the first gate it fails and that gate's finding count."""
     t = TableSet(spark, base)
-    return P.batch_gates(P.staged_records(t["posts"]), *_parents(t))
+    return P.batch_gates(t["posts"], *_parents(t))
 
 
 def quarantine_bad_posts(spark: SparkSession, base: str) -> DataFrame:
     """Every record marked clean or quarantined, with all reasons that apply."""
     t = TableSet(spark, base)
-    return P.quarantine(P.staged_records(t["posts"]), *_parents(t))
+    return P.quarantine(t["posts"], *_parents(t))
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:

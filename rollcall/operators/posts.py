@@ -11,7 +11,7 @@ is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import (
@@ -23,7 +23,7 @@ from rollcall.functions.text import (
     strip,
     text,
 )
-from rollcall.operators.keys import dense_number
+from rollcall.operators.keys import dense_number, materialize
 
 RECORD = ["source_file", "row_no"]
 DATA_COLUMNS = [
@@ -141,13 +141,12 @@ def events_with_multiple_leaders(staged: DataFrame) -> DataFrame:
 
 def id_cells(staged: DataFrame) -> DataFrame:
     """(source_file, row_no, column_name, id) for every integer id cell."""
-    cells = staged.select(
-        *RECORD,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), parse_id(c).alias("id")) for c in ID_COLUMNS])
-        ).alias("c"),
-    ).select(*RECORD, "c.column_name", "c.id")
-    return cells.where(F.col("id").isNotNull())
+    return _listed_ids(staged, {c: parse_id(c) for c in ID_COLUMNS})
+
+
+def _listed_ids(records: DataFrame, ids: dict[str, Column]) -> DataFrame:
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), value.alias("id")) for c, value in ids.items()])
+    return records.select(*RECORD, F.explode(cells).alias("c")).select(*RECORD, "c.column_name", "c.id").where(F.col("id").isNotNull())
 
 
 def referenced_ids(staged: DataFrame) -> DataFrame:
@@ -196,22 +195,85 @@ def malformed_cells(staged: DataFrame) -> DataFrame:
     )
 
 
+def _digest(*columns: str) -> Column:
+    """16 bytes that stand for the texts in ``columns``."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256)), 1, 16)
+
+
+def checked_records(posts: DataFrame) -> DataFrame:
+    """One row per distinct record, with what the checks need in place of its texts.
+
+    ``required`` tells whether a required value is missing, ``malformed`` counts
+    malformed cells, and the id columns hold integers. ``workout`` stands for the
+    event key and ``listing`` for a person on a workout (``DUPLICATE_KEY``).
+    The rows are written once: all checks read them, and no long text is
+    exchanged.
+    """
+    missing = F.lit(False)
+    for c in REQUIRED:
+        missing = missing | is_missing_required(c)
+    malformed = F.lit(0)
+    for _, bad in _malformed_checks():
+        malformed = malformed + bad.cast("int")
+    return materialize(
+        with_event_key(_cells(posts))
+        .select(
+            *RECORD,
+            "post_type",
+            missing.alias("required"),
+            malformed.alias("malformed"),
+            *[parse_id(c).alias(c) for c in ID_COLUMNS],
+            _digest(*EVENT_KEY).alias("workout"),
+            _digest(*DUPLICATE_KEY).alias("listing"),
+            # Tells records from copies, should two share a file and number.
+            F.xxhash64("received_at", *DATA_COLUMNS).alias("content"),
+        )
+        .distinct()
+        .drop("content")
+    )
+
+
+def _repeated_listings(checked: DataFrame) -> DataFrame:
+    return checked.groupBy("source_file", "listing").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
+def _wrongly_led(checked: DataFrame) -> DataFrame:
+    """Workouts without a leader or with several."""
+    led = checked.groupBy("source_file", "workout").agg(F.count_if(F.col("post_type") == LEADER_TYPE).alias("q_count"))
+    return led.where(F.col("q_count") != 1)
+
+
+def _unknown_ids(checked: DataFrame, orgs, locations, series, users) -> DataFrame:
+    """(source_file, row_no, column_name, id) for every id cell that names no row of its parent table."""
+    cells = _listed_ids(checked, {c: F.col(c) for c in ID_COLUMNS})
+    parents = parent_ids(orgs, locations, series, users).select("column_name", "id")
+    # Each id is looked up once, not once per file; written, so that few unknown ones are broadcast.
+    unknown = materialize(cells.select("column_name", "id").distinct().join(parents, ["column_name", "id"], "left_anti"))
+    return cells.join(unknown, ["column_name", "id"], "left_semi")
+
+
 # Gates of a posts file, in the order they are applied.
 GATES = ["required", "duplicate", "leader", "reference", "malformed"]
 
 
-def batch_gates(staged: DataFrame, orgs, locations, series, users) -> DataFrame:
+def batch_gates(posts: DataFrame, orgs, locations, series, users) -> DataFrame:
     """Per file with any finding: the first failing gate and its finding count."""
+    return gates_of(checked_records(posts), orgs, locations, series, users)
+
+
+def gates_of(checked: DataFrame, orgs, locations, series, users) -> DataFrame:
+    """``batch_gates`` of records from ``checked_records``."""
+    one = F.lit(1).alias("found")
     findings = {
-        "required": required_field_errors(staged),
-        "duplicate": duplicate_attendance(staged),
-        "leader": workout_leaders(staged).where((F.col("q_count") == 0) | (F.col("q_count") >= 2)),
-        "reference": missing_references(staged, orgs, locations, series, users),
-        "malformed": malformed_cells(staged),
+        "required": checked.where("required").select("source_file", one),
+        "duplicate": _repeated_listings(checked).select("source_file", one),
+        "leader": _wrongly_led(checked).select("source_file", one),
+        "reference": _unknown_ids(checked, orgs, locations, series, users).select("source_file", "column_name", "id").distinct().select("source_file", one),
+        "malformed": checked.where("malformed > 0").select("source_file", F.col("malformed").alias("found")),
     }
     counted = None
     for order, gate in enumerate(GATES):
-        part = findings[gate].groupBy("source_file").agg(F.count(F.lit(1)).alias("findings"))
+        part = findings[gate].groupBy("source_file").agg(F.sum("found").alias("findings"))
         part = part.select("source_file", F.lit(order).alias("gate_order"), F.lit(gate).alias("gate"), "findings")
         counted = part if counted is None else counted.unionByName(part)
     first = counted.groupBy("source_file").agg(F.min(F.struct("gate_order", "gate", "findings")).alias("g"))
@@ -223,45 +285,22 @@ def passing_records(staged: DataFrame, gates: DataFrame) -> DataFrame:
     return staged.join(gates.select("source_file"), "source_file", "left_anti")
 
 
-def quarantine(staged: DataFrame, orgs, locations, series, users) -> DataFrame:
+def quarantine(posts: DataFrame, orgs, locations, series, users) -> DataFrame:
     """Every record with status 'clean' or 'quarantined' and its sorted reasons."""
-    req = F.coalesce(*[F.when(is_missing_required(c), F.lit(True)) for c in REQUIRED], F.lit(False))
-    mal = F.lit(False)
-    for _, bad in _malformed_checks():
-        mal = mal | bad
-
-    missing = missing_references(staged, orgs, locations, series, users).select("source_file", "column_name", "id")
-    missing_records = (
-        id_cells(staged)
-        .join(missing, ["source_file", "column_name", "id"], "left_semi")
-        .select(*RECORD)
-        .distinct()
-        .withColumn("missing_reference", F.lit(True))
-    )
-    dup_groups = (
-        staged.groupBy("source_file", *DUPLICATE_KEY)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1)
-        .select("source_file", *DUPLICATE_KEY)
-        .withColumn("duplicate", F.lit(True))
-    )
-    leaders = (
-        workout_leaders(staged)
-        .select("source_file", *EVENT_KEY, "q_count")
-        .where((F.col("q_count") == 0) | (F.col("q_count") >= 2))
-    )
-    keyed = with_event_key(staged)
+    checked = checked_records(posts)
+    unknown = _unknown_ids(checked, orgs, locations, series, users).select(*RECORD).distinct()
     flagged = (
-        keyed.join(missing_records, RECORD, "left")
-        .join(dup_groups, ["source_file", *DUPLICATE_KEY], "left")
-        .join(leaders, ["source_file", *EVENT_KEY], "left")
+        checked.select(*RECORD, "required", "malformed", "workout", "listing")
+        .join(unknown.withColumn("missing_reference", F.lit(True)), RECORD, "left")
+        .join(_repeated_listings(checked), ["source_file", "listing"], "left")
+        .join(_wrongly_led(checked), ["source_file", "workout"], "left")
     )
     reasons = F.array_compact(
         F.array(
-            F.when(req, F.lit("required")),
-            F.when(mal, F.lit("malformed")),
+            F.when(F.col("required"), F.lit("required")),
+            F.when(F.col("malformed") > 0, F.lit("malformed")),
             F.when(F.col("missing_reference"), F.lit("missing_reference")),
-            F.when(F.col("duplicate"), F.lit("duplicate")),
+            F.when(F.col("n") > 1, F.lit("duplicate")),
             F.when(F.col("q_count") == 0, F.lit("no_leader")),
             F.when(F.col("q_count") >= 2, F.lit("multiple_leaders")),
         )

@@ -122,7 +122,7 @@ def stream_post_validation(
         records = _touched(spark, staging, epoch_id)
         if records is None:
             return
-        judged = P.quarantine(P.staged_records(records), *parents)
+        judged = P.quarantine(records, *parents)
         judged.write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}")
 
     _run(spark, _source(spark, posts_dir, glob, max_files_per_trigger), state, on_batch)

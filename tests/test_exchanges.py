@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from rollcall.jobs import attendance
 
 TEXTS = {"backblast", "description", "key_description"}
@@ -14,5 +16,11 @@ def exchanged(df) -> set[str]:
     return {name.split("#")[0] for row in rows for name in row.split(", ")}
 
 
+@pytest.mark.parametrize("job", ["quarantine_bad_posts", "post_batch_gates"])
+def test_checks_exchange_no_long_texts(spark, data_dir, job):
+    columns = exchanged(getattr(attendance, job)(spark, f"{data_dir}/sf0.001"))
+    assert columns and not columns & TEXTS
+
+
 def test_numbered_records_are_not_exchanged_again(spark, data_dir):
     assert not exchanged(attendance.stage_posts(spark, f"{data_dir}/sf0.001")) & TEXTS
