@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.jobs import attendance
+from rollcall.sources.files import write_csv_files
+from rollcall.sources.tables import read_csv_rows
 
 TEXTS = {"backblast", "description", "key_description"}
 
@@ -24,3 +27,14 @@ def test_checks_exchange_no_long_texts(spark, data_dir, job):
 
 def test_numbered_records_are_not_exchanged_again(spark, data_dir):
     assert not exchanged(attendance.stage_posts(spark, f"{data_dir}/sf0.001")) & TEXTS
+
+
+def test_csv_cells_are_not_exchanged(spark, scratch):
+    # Made up for the test: three files, one record delivered twice.
+    rows = spark.range(300).select(F.concat(F.lit("f"), F.col("id") % 3).alias("file"), F.col("id").alias("n"), F.concat(F.lit("a\n"), "id").alias("cell"))
+    write_csv_files(rows.unionByName(rows.where("n = 7")), f"{scratch}/files", ["cell"], ["n"], distinct=True)
+    read = read_csv_rows(spark, f"{scratch}/files")
+    assert "cell" not in exchanged(read)
+    want = {(f"f{n % 3}", n // 3 + 1, f"a\n{n}") for n in range(300)}
+    got = [tuple(r) for r in read.select("source_file", "row_no", "cell").collect()]
+    assert len(got) == 300 and set(got) == want
