@@ -60,6 +60,11 @@ class AttendanceImport:
             t["users"].select("id"),
         )
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The records without their texts, written once for the gates and counts."""
+        return P.checked_records(self.posts)
+
     @cached_property
     def gates(self) -> DataFrame:
         """Files that fail a gate: (source_file, gate, findings).
@@ -67,7 +72,7 @@ class AttendanceImport:
         One row per failing file; written once, since the load, the outcome
         report and the dry run all consult it.
         """
-        return materialize(P.batch_gates(self.staged, *self._parents()))
+        return materialize(P.gates_of(self.checked, *self._parents()))
 
     @cached_property
     def loaded_records(self) -> DataFrame:
@@ -118,10 +123,10 @@ class AttendanceImport:
 
     def dry_run_report(self) -> DataFrame:
         """Rows each table would gain; zero counts included."""
-        # Counted by workout, without giving ids: nothing is written.
-        records = P.passing_records(self.staged, P.batch_gates(self.staged, *self._parents()))
+        # Counted by workout, without giving ids or reading texts.
+        records = P.passing_records(self.checked, self.gates)
         leaders = F.count_if(F.col("post_type").isin(*P.ATTENDANCE_TYPE_IDS)).alias("attendance_types")
-        events = P.with_event_key(records).groupBy("source_file", *P.EVENT_KEY).agg(F.count(F.lit(1)).alias("attendance"), leaders)
+        events = records.groupBy("source_file", "workout").agg(F.count(F.lit(1)).alias("attendance"), leaders)
         totals = events.agg(F.count(F.lit(1)).alias("event_instances"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in NEW_TABLES[1:]])
         rows = F.explode(F.array(*[F.struct(F.lit(c).alias("table_name"), F.lit("insert").alias("action"), F.col(c).alias("row_count")) for c in NEW_TABLES]))
         return totals.select(rows.alias("r")).select("r.*")

@@ -19,7 +19,7 @@ def exchanged(df) -> set[str]:
     return {name.split("#")[0] for row in rows for name in row.split(", ")}
 
 
-@pytest.mark.parametrize("job", ["quarantine_bad_posts", "quarantine_summary", "post_batch_gates"])
+@pytest.mark.parametrize("job", ["quarantine_bad_posts", "quarantine_summary", "import_attendance_dry_run", "post_batch_gates"])
 def test_checks_exchange_no_long_texts(spark, data_dir, job):
     columns = exchanged(getattr(attendance, job)(spark, f"{data_dir}/sf0.001"))
     assert columns and not columns & TEXTS
