@@ -11,6 +11,8 @@ is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -200,14 +202,14 @@ def _digest(*columns: str) -> Column:
     return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256)), 1, 16)
 
 
-def checked_records(posts: DataFrame) -> DataFrame:
+def checked_records(posts: DataFrame, hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """One row per distinct record, with what the checks need in place of its texts.
 
     ``required`` tells whether a required value is missing, ``malformed`` counts
     malformed cells, and the id columns hold integers. ``workout`` stands for the
     event key and ``listing`` for a person on a workout (``DUPLICATE_KEY``).
-    The rows are written once: all checks read them, and no long text is
-    exchanged.
+    The rows are held, written once by default: all checks read them, and no
+    long text is exchanged.
     """
     missing = F.lit(False)
     for c in REQUIRED:
@@ -215,7 +217,7 @@ def checked_records(posts: DataFrame) -> DataFrame:
     malformed = F.lit(0)
     for _, bad in _malformed_checks():
         malformed = malformed + bad.cast("int")
-    return materialize(
+    return hold(
         with_event_key(_cells(posts))
         .select(
             *RECORD,
@@ -243,12 +245,12 @@ def _wrongly_led(checked: DataFrame) -> DataFrame:
     return led.where(F.col("q_count") != 1)
 
 
-def _unknown_ids(checked: DataFrame, orgs, locations, series, users) -> DataFrame:
+def _unknown_ids(checked: DataFrame, orgs, locations, series, users, hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """(source_file, row_no, column_name, id) for every id cell that names no row of its parent table."""
     cells = _listed_ids(checked, {c: F.col(c) for c in ID_COLUMNS})
     parents = parent_ids(orgs, locations, series, users).select("column_name", "id")
-    # Each id is looked up once, not once per file; written, so that few unknown ones are broadcast.
-    unknown = materialize(cells.select("column_name", "id").distinct().join(parents, ["column_name", "id"], "left_anti"))
+    # Each id is looked up once, not once per file; held, so that few unknown ones are broadcast.
+    unknown = hold(cells.select("column_name", "id").distinct().join(parents, ["column_name", "id"], "left_anti"))
     return cells.join(unknown, ["column_name", "id"], "left_semi")
 
 
@@ -261,14 +263,14 @@ def batch_gates(posts: DataFrame, orgs, locations, series, users) -> DataFrame:
     return gates_of(checked_records(posts), orgs, locations, series, users)
 
 
-def gates_of(checked: DataFrame, orgs, locations, series, users) -> DataFrame:
+def gates_of(checked: DataFrame, orgs, locations, series, users, hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """``batch_gates`` of records from ``checked_records``."""
     one = F.lit(1).alias("found")
     findings = {
         "required": checked.where("required").select("source_file", one),
         "duplicate": _repeated_listings(checked).select("source_file", one),
         "leader": _wrongly_led(checked).select("source_file", one),
-        "reference": _unknown_ids(checked, orgs, locations, series, users).select("source_file", "column_name", "id").distinct().select("source_file", one),
+        "reference": _unknown_ids(checked, orgs, locations, series, users, hold).select("source_file", "column_name", "id").distinct().select("source_file", one),
         "malformed": checked.where("malformed > 0").select("source_file", F.col("malformed").alias("found")),
     }
     counted = None

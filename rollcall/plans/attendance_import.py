@@ -60,11 +60,6 @@ class AttendanceImport:
             t["users"].select("id"),
         )
 
-    @cached_property
-    def checked(self) -> DataFrame:
-        """The records without their texts, written once for the gates and counts."""
-        return P.checked_records(self.posts)
-
     @cached_property
     def gates(self) -> DataFrame:
         """Files that fail a gate: (source_file, gate, findings).
@@ -72,7 +67,7 @@ class AttendanceImport:
         One row per failing file; written once, since the load, the outcome
         report and the dry run all consult it.
         """
-        return materialize(P.gates_of(self.checked, *self._parents()))
+        return materialize(P.batch_gates(self.posts, *self._parents()))
 
     @cached_property
     def loaded_records(self) -> DataFrame:
@@ -123,8 +118,10 @@ class AttendanceImport:
 
     def dry_run_report(self) -> DataFrame:
         """Rows each table would gain; zero counts included."""
-        # Counted by workout, without giving ids or reading texts.
-        records = P.passing_records(self.checked, self.gates)
+        # Counted by workout, without giving ids. What several checks need is
+        # held in memory or on the executors' disks: nothing is written.
+        checked = P.checked_records(self.posts, DataFrame.persist)
+        records = P.passing_records(checked, P.gates_of(checked, *self._parents(), DataFrame.persist))
         leaders = F.count_if(F.col("post_type").isin(*P.ATTENDANCE_TYPE_IDS)).alias("attendance_types")
         events = records.groupBy("source_file", "workout").agg(F.count(F.lit(1)).alias("attendance"), leaders)
         totals = events.agg(F.count(F.lit(1)).alias("event_instances"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in NEW_TABLES[1:]])
