@@ -1,4 +1,4 @@
-"""Jobs over posts files exchange few columns, and no long text more than once."""
+"""Jobs exchange few columns, no long text more than once, and broadcast few users."""
 
 import re
 
@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.jobs import attendance
+from rollcall.operators.requests import user_request_parts
+from rollcall.operators.users import collapse, upsert
 from rollcall.sources.files import write_csv_files
-from rollcall.sources.tables import read_csv_rows
+from rollcall.sources.tables import TableSet, read_csv_rows
 
 TEXTS = {"backblast", "description", "key_description"}
 
@@ -38,3 +40,15 @@ def test_csv_cells_are_not_exchanged(spark, scratch):
     want = {(f"f{n % 3}", n // 3 + 1, f"a\n{n}") for n in range(300)}
     got = [tuple(r) for r in read.select("source_file", "row_no", "cell").collect()]
     assert len(got) == 300 and set(got) == want
+
+
+def test_only_named_users_are_looked_up(spark, data_dir):
+    t = TableSet(spark, f"{data_dir}/sf0.001")
+    found = [
+        *user_request_parts(t["merge_requests"], t["users"], hold=lambda df: df),
+        upsert(t["users"], collapse(t["user_rows"])),
+    ]
+    for df in found:
+        # Every lookup first drops the users that no row names.
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join LeftSemi" in plan
