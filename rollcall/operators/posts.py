@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import (
@@ -52,6 +52,8 @@ EVENT_KEY_OUT = ["org_id", "location_id", "series_id", "start_date", "start_time
 # Raw columns that decide a repeated person on one workout. Time,
 # description and backblast are not part of it, and name is not stripped.
 DUPLICATE_KEY = ["org_id", "location_id", "series_id", "start_date", "name", "user_id"]
+# Raw columns in both keys: where and when.
+SITE_DAY = ["org_id", "location_id", "series_id", "start_date"]
 # post_type values that tag a leader (2) and a co-leader (3); exact match.
 LEADER_TYPE = "Q"
 CO_LEADER_TYPE = "Co-Q"
@@ -197,7 +199,7 @@ def malformed_cells(staged: DataFrame) -> DataFrame:
     )
 
 
-def _digest(*columns: str) -> Column:
+def digest(*columns: str) -> Column:
     """16 bytes that stand for the texts in ``columns``."""
     return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256)), 1, 16)
 
@@ -206,10 +208,14 @@ def checked_records(posts: DataFrame, hold: Callable[[DataFrame], DataFrame] = m
     """One row per distinct record, with what the checks need in place of its texts.
 
     ``required`` tells whether a required value is missing, ``malformed`` counts
-    malformed cells, and the id columns hold integers. ``workout`` stands for the
-    event key and ``listing`` for a person on a workout (``DUPLICATE_KEY``).
-    The rows are held, written once by default: all checks read them, and no
-    long text is exchanged.
+    malformed cells, and the id columns hold integers. ``listed`` counts the
+    records naming this person on this workout (``DUPLICATE_KEY``), ``leaders``
+    the leaders of the record's workout (event key). One record of each such
+    group is marked in ``first_listed`` and ``first_of_workout``, to count groups.
+
+    A person's listings and a workout's records share site, date and name, so one
+    exchange by these, of short rows, serves both groups and removes copies. The
+    rows are held, written once by default, as all checks read them.
     """
     missing = F.lit(False)
     for c in REQUIRED:
@@ -217,34 +223,39 @@ def checked_records(posts: DataFrame, hold: Callable[[DataFrame], DataFrame] = m
     malformed = F.lit(0)
     for _, bad in _malformed_checks():
         malformed = malformed + bad.cast("int")
+    records = with_event_key(_cells(posts)).select(
+        *RECORD,
+        "post_type",
+        missing.alias("required"),
+        malformed.alias("malformed"),
+        *[parse_id(c).alias(c) for c in ID_COLUMNS],
+        F.xxhash64(*SITE_DAY, "key_name").alias("site_day"),
+        # Read backwards, so that these agree by chance independently of site_day.
+        F.xxhash64(*reversed(EVENT_KEY)).alias("workout"),
+        F.xxhash64(*reversed(DUPLICATE_KEY)).alias("listing"),
+        # Tells records from copies, should two share a file and number.
+        F.xxhash64("received_at", *DATA_COLUMNS).alias("content"),
+    )
+    listing = Window.partitionBy("source_file", "site_day", "listing").orderBy("row_no")
+    workout = Window.partitionBy("source_file", "site_day", "workout").orderBy("row_no")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return hold(
-        with_event_key(_cells(posts))
+        records.repartition("source_file", "site_day")
+        .distinct()
         .select(
             *RECORD,
             "post_type",
-            missing.alias("required"),
-            malformed.alias("malformed"),
-            *[parse_id(c).alias(c) for c in ID_COLUMNS],
-            _digest(*EVENT_KEY).alias("workout"),
-            _digest(*DUPLICATE_KEY).alias("listing"),
-            # Tells records from copies, should two share a file and number.
-            F.xxhash64("received_at", *DATA_COLUMNS).alias("content"),
+            "required",
+            "malformed",
+            *ID_COLUMNS,
+            F.count(F.lit(1)).over(listing.rowsBetween(*whole)).alias("listed"),
+            (F.row_number().over(listing) == 1).alias("first_listed"),
+            F.count_if(F.col("post_type") == LEADER_TYPE).over(workout.rowsBetween(*whole)).alias("leaders"),
+            (F.row_number().over(workout) == 1).alias("first_of_workout"),
         )
-        .distinct()
-        .drop("content")
     )
 
 
-def _repeated_listings(checked: DataFrame) -> DataFrame:
-    return checked.groupBy("source_file", "listing").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-
-
-def _wrongly_led(checked: DataFrame) -> DataFrame:
-    """Workouts without a leader or with several."""
-    led = checked.groupBy("source_file", "workout").agg(F.count_if(F.col("post_type") == LEADER_TYPE).alias("q_count"))
-    return led.where(F.col("q_count") != 1)
-
-
 def _unknown_ids(checked: DataFrame, orgs, locations, series, users, hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """(source_file, row_no, column_name, id) for every id cell that names no row of its parent table."""
     cells = _listed_ids(checked, {c: F.col(c) for c in ID_COLUMNS})
@@ -268,8 +279,8 @@ def gates_of(checked: DataFrame, orgs, locations, series, users, hold: Callable[
     one = F.lit(1).alias("found")
     findings = {
         "required": checked.where("required").select("source_file", one),
-        "duplicate": _repeated_listings(checked).select("source_file", one),
-        "leader": _wrongly_led(checked).select("source_file", one),
+        "duplicate": checked.where("first_listed and listed > 1").select("source_file", one),
+        "leader": checked.where("first_of_workout and leaders != 1").select("source_file", one),
         "reference": _unknown_ids(checked, orgs, locations, series, users, hold).select("source_file", "column_name", "id").distinct().select("source_file", one),
         "malformed": checked.where("malformed > 0").select("source_file", F.col("malformed").alias("found")),
     }
@@ -291,20 +302,17 @@ def quarantine(posts: DataFrame, orgs, locations, series, users) -> DataFrame:
     """Every record with status 'clean' or 'quarantined' and its sorted reasons."""
     checked = checked_records(posts)
     unknown = _unknown_ids(checked, orgs, locations, series, users).select(*RECORD).distinct()
-    flagged = (
-        checked.select(*RECORD, "required", "malformed", "workout", "listing")
-        .join(unknown.withColumn("missing_reference", F.lit(True)), RECORD, "left")
-        .join(_repeated_listings(checked), ["source_file", "listing"], "left")
-        .join(_wrongly_led(checked), ["source_file", "workout"], "left")
+    flagged = checked.select(*RECORD, "required", "malformed", "listed", "leaders").join(
+        unknown.withColumn("missing_reference", F.lit(True)), RECORD, "left"
     )
     reasons = F.array_compact(
         F.array(
             F.when(F.col("required"), F.lit("required")),
             F.when(F.col("malformed") > 0, F.lit("malformed")),
             F.when(F.col("missing_reference"), F.lit("missing_reference")),
-            F.when(F.col("n") > 1, F.lit("duplicate")),
-            F.when(F.col("q_count") == 0, F.lit("no_leader")),
-            F.when(F.col("q_count") >= 2, F.lit("multiple_leaders")),
+            F.when(F.col("listed") > 1, F.lit("duplicate")),
+            F.when(F.col("leaders") == 0, F.lit("no_leader")),
+            F.when(F.col("leaders") >= 2, F.lit("multiple_leaders")),
         )
     )
     out = flagged.select(*RECORD, F.sort_array(reasons).alias("reasons"))

@@ -122,9 +122,11 @@ class AttendanceImport:
         # held in memory or on the executors' disks: nothing is written.
         checked = P.checked_records(self.posts, DataFrame.persist)
         records = P.passing_records(checked, P.gates_of(checked, *self._parents(), DataFrame.persist))
-        leaders = F.count_if(F.col("post_type").isin(*P.ATTENDANCE_TYPE_IDS)).alias("attendance_types")
-        events = records.groupBy("source_file", "workout").agg(F.count(F.lit(1)).alias("attendance"), leaders)
-        totals = events.agg(F.count(F.lit(1)).alias("event_instances"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in NEW_TABLES[1:]])
+        totals = records.agg(
+            F.count_if("first_of_workout").alias("event_instances"),
+            F.count(F.lit(1)).alias("attendance"),
+            F.count_if(F.col("post_type").isin(*P.ATTENDANCE_TYPE_IDS)).alias("attendance_types"),
+        )
         rows = F.explode(F.array(*[F.struct(F.lit(c).alias("table_name"), F.lit("insert").alias("action"), F.col(c).alias("row_count")) for c in NEW_TABLES]))
         return totals.select(rows.alias("r")).select("r.*")
 

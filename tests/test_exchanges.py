@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.jobs import attendance
+from rollcall.operators import posts as P
 from rollcall.operators.requests import user_request_parts
 from rollcall.operators.users import collapse, upsert
 from rollcall.sources.files import write_csv_files
@@ -52,3 +53,13 @@ def test_only_named_users_are_looked_up(spark, data_dir):
         # Every lookup first drops the users that no row names.
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "Join LeftSemi" in plan
+
+
+def test_checks_group_records_by_one_exchange(spark, data_dir):
+    # Selected, as the plan over all posts may be held in memory by a dry run.
+    posts = TableSet(spark, f"{data_dir}/sf0.001")["posts"].where("row_no > 0")
+    checked = P.checked_records(posts, hold=lambda df: df)
+    assert {"listed", "leaders"} <= set(checked.columns)
+    assert checked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    # Marking the records exchanges no more than the unknown ids and where they occur.
+    assert exchanged(attendance.quarantine_bad_posts(spark, f"{data_dir}/sf0.001")) <= {"source_file", "row_no", "required", "malformed", "listed", "leaders"}

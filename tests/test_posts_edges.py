@@ -110,3 +110,17 @@ def test_name_padding_passes_duplicate_gate_but_collides(spark):
     })
     clash = AttendanceImport(tables, df).attendance_key_collisions().collect()
     assert [(r.user_id, r.n) for r in clash] == [(5, 2)]
+
+
+def test_gates_count_groups_once_and_copies_not_at_all(spark):
+    df = posts(spark, [
+        {"user_id": "1", "post_type": "Q"}, {"user_id": "1", "start_time": "0600"},  # one listing, two workouts
+        {"user_id": "1", "start_time": "0600"}, {"user_id": "2", "name": " W "},
+        {"source_file": "led.csv", "user_id": "1", "post_type": "Q"}, {"source_file": "led.csv", "user_id": "2"},
+    ])
+    checked = P.checked_records(df.unionByName(df)).orderBy("source_file", "row_no").collect()
+    assert [(r.listed, r.leaders) for r in checked] == [(3, 1), (3, 0), (3, 0), (1, 1), (1, 1), (1, 1)]
+    assert sum(r.first_listed for r in checked) == 4 and sum(r.first_of_workout for r in checked) == 3
+    ids = spark.createDataFrame([(1,), (2,)], "id bigint")
+    gates = P.batch_gates(df.unionByName(df), ids, ids, ids, ids).collect()
+    assert [tuple(r) for r in gates] == [("f.csv", "duplicate", 1)]
