@@ -20,6 +20,7 @@ from rollcall.operators.posts import (
     ATTENDANCE_TYPE_IDS,
     EVENT_KEY,
     RECORD,
+    digest,
     with_event_key,
 )
 
@@ -95,7 +96,7 @@ def stored_instances(instances: DataFrame) -> DataFrame:
 def build_attendance(records: DataFrame, instances: DataFrame, existing_attendance: DataFrame) -> DataFrame:
     """One attendance row per record, linked to its event's new instance id."""
     # The key holds long texts; its digest stands for it from here on.
-    event = F.sha2(F.to_json(F.struct(*EVENT_KEY)).cast("binary"), 256).alias("event")
+    event = digest(*EVENT_KEY).alias("event")
     keyed = with_event_key(records).select(*RECORD, "user_id", "post_type", event)
     links = instances.select("source_file", event, F.col("id").alias("event_instance_id"))
     joined = keyed.join(links, ["source_file", "event"]).drop("event")

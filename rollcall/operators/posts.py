@@ -75,6 +75,14 @@ def staged_records(posts: DataFrame) -> DataFrame:
     return _cells(posts).distinct()
 
 
+def passing_by_workout(posts: DataFrame, gates: DataFrame) -> DataFrame:
+    """``staged_records`` of the files that pass, those of a workout side by side.
+
+    Grouping them by workout later exchanges little more than one row for each.
+    """
+    return passing_records(_cells(posts), gates).repartition("source_file", *SITE_DAY).distinct()
+
+
 def stage_posts(posts: DataFrame) -> DataFrame:
     """Distinct records with ``seq``, a dense 1-based number in file order."""
     numbered = dense_number(_cells(posts), RECORD, "seq", distinct=True)

@@ -72,7 +72,7 @@ class AttendanceImport:
     @cached_property
     def loaded_records(self) -> DataFrame:
         """Records of passing files, materialised once: every new row derives from them."""
-        return materialize(P.passing_records(self.staged, self.gates))
+        return materialize(P.passing_by_workout(self.posts, self.gates))
 
     # -- new rows ------------------------------------------------------------
 

@@ -9,6 +9,7 @@ from rollcall.jobs import attendance
 from rollcall.operators import posts as P
 from rollcall.operators.requests import user_request_parts
 from rollcall.operators.users import collapse, upsert
+from rollcall.plans.attendance_import import AttendanceImport
 from rollcall.sources.files import write_csv_files
 from rollcall.sources.tables import TableSet, read_csv_rows
 
@@ -63,3 +64,9 @@ def test_checks_group_records_by_one_exchange(spark, data_dir):
     assert checked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     # Marking the records exchanges no more than the unknown ids and where they occur.
     assert exchanged(attendance.quarantine_bad_posts(spark, f"{data_dir}/sf0.001")) <= {"source_file", "row_no", "required", "malformed", "listed", "leaders"}
+
+
+def test_records_to_load_lie_together_by_workout(spark, data_dir):
+    records = AttendanceImport(t := TableSet(spark, f"{data_dir}/sf0.01"), t["posts"]).loaded_records
+    place = P.with_event_key(records).groupBy("source_file", *P.EVENT_KEY).agg(F.count_distinct(F.input_file_name()).alias("files"), F.count(F.lit(1)).alias("n"))
+    assert place.where("n > 1").count() > 0 and place.where("files > 1").count() == 0
