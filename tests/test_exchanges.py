@@ -68,5 +68,5 @@ def test_checks_group_records_by_one_exchange(spark, data_dir):
 
 def test_records_to_load_lie_together_by_workout(spark, data_dir):
     records = AttendanceImport(t := TableSet(spark, f"{data_dir}/sf0.01"), t["posts"]).loaded_records
-    place = P.with_event_key(records).groupBy("source_file", *P.EVENT_KEY).agg(F.count_distinct(F.input_file_name()).alias("files"), F.count(F.lit(1)).alias("n"))
+    place = P.with_event_key(records).withColumn("at", F.input_file_name()).groupBy("source_file", *P.EVENT_KEY).agg(F.count_distinct("at").alias("files"), F.count(F.lit(1)).alias("n"))
     assert place.where("n > 1").count() > 0 and place.where("files > 1").count() == 0
