@@ -9,6 +9,7 @@ leave no partial shards.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ from rollcall.llm.words import pieces
 SHARD = "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
 SHARD_SCHEMA = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
 SHARD_BYTES = 4 << 20
-#: Distinct words kept with their ids, about 100 bytes each.
-KNOWN_WORDS = 700_000
+#: Distinct words kept with their ids, about 150 bytes each.
+KNOWN_WORDS = 500_000
+#: Words that the tokenizer encodes in one call; what it returns takes far more memory than the ids.
+WORDS_AT_ONCE = 2000
 #: Such a vocabulary parts a letter from a sign behind it, but for apostrophes.
 SIGN_AFTER_LETTER = r"(\p{Ll})([!-&(-/:-@\[-`{}~])"
 
@@ -59,6 +62,16 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.start = array("I"), array("q", [0])
 
+    def _keep(self, words: list[str]) -> None:
+        """Forgets all words but these: common ones are among those of any few texts."""
+        known, ids, start = self.known, self.ids, self.start
+        self.clear()
+        for word in words:
+            if (number := known.get(word)) is not None:
+                self.known[word] = len(self.start) - 1
+                self.ids.extend(ids[start[number] : start[number + 1]])
+                self.start.append(len(self.ids))
+
     def _learn(self, parts: list[str]) -> None:
         start, more, tokenize = self.start, [], self.tokenizer.model.tokenize
         for part in parts:
@@ -68,10 +81,12 @@ class Encoder:
                 start.append(len(self.ids))
             else:
                 more.append(part)
-        for part, coded in zip(more, self.tokenizer.encode_batch_fast(more, add_special_tokens=False), strict=True):
-            self.known[part] = len(start) - 1
-            self.ids.extend(coded.ids)
-            start.append(len(self.ids))
+        for a in range(0, len(more), WORDS_AT_ONCE):
+            some = more[a : a + WORDS_AT_ONCE]
+            for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[part] = len(start) - 1
+                self.ids.extend(coded.ids)
+                start.append(len(self.ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
@@ -82,11 +97,11 @@ class Encoder:
         flat = split.flatten().dictionary_encode()
         words = flat.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
-            self.clear()
+            self._keep(words)
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
         known = self.known
-        start, number = np.frombuffer(self.start, np.int64), np.array([known[w] for w in words], np.int64)
+        start, number = np.frombuffer(self.start, np.int64), np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         first, count = start[number], (start[number + 1] - start[number]) if len(number) else number
         word = flat.indices.to_numpy()
         end = np.concatenate([[0], np.cumsum(count[word])])
@@ -99,6 +114,8 @@ class Encoder:
 
 @cache
 def encoder_of(path: str) -> Encoder:
+    # A task has one core; further threads of the tokenizer would only hold memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 

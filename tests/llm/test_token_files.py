@@ -29,6 +29,17 @@ def test_words_give_the_ids_of_whole_texts():
             assert ids[e - n:e].tolist() == whole.encode(t, add_special_tokens=False).ids, t
 
 
+def test_rare_words_do_not_pile_up():
+    whole, encoder = Tokenizer.from_file(VOCABULARY), Encoder(VOCABULARY)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for part in range(14):
+        # Made-up words, each in one text only, and some that are in all.
+        text = " ".join(["the cat's,", *(str(i).translate(letters) for i in range(part * 50_000, (part + 1) * 50_000))])
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 560_000
+
+
 def test_other_vocabularies_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Encoder(path)
